@@ -305,7 +305,7 @@ def roster_upsert(spark: SparkSession, root: str) -> DataFrame:
         keys=["username"],
         order=["submitted_at", "fullname", "email"],
     )
-    return spark.read.parquet(out).select("username", "fullname", "email", "submitted_at")
+    return upsert.read_latest(spark, out).select("username", "fullname", "email", "submitted_at")
 
 
 # ------------------------------------------------------------ allocation
@@ -518,3 +518,15 @@ def collection_progress(spark: SparkSession, root: str) -> DataFrame:
     """Per assignment: distinct handles listed, collected and pending."""
     t = _t(spark, root)
     return collection.progress(t.handle_lists, t.listing)
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Typed current posts table (partitioned by topic) and quarantine, rewritten."""
+    from cohortkit.plans import ingest
+
+    out = config.output_dir(spark, "ingest_posts")
+    ingest.ingest_posts(_t(spark, root).posts, f"{out}/posts", f"{out}/quarantine")
+    return ingest.read_posts_table(spark, f"{out}/posts")

@@ -506,7 +506,27 @@ LEFT JOIN dirs d ON h.assignment = d.assignment AND h.handle = d.name
 GROUP BY h.assignment
 """
 
+INGEST_POSTS = f"""
+SELECT post_id, topic, "user".login AS username, "user".id AS userid, title, body,
+       c_ts AS created_at, u_ts AS updated_at, CAST(c_ts AS DATE) AS date, fetched_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY post_id ORDER BY u_ts DESC, fetched_at DESC, topic DESC NULLS LAST,
+      "user".login DESC NULLS LAST, "user".id DESC NULLS LAST, title DESC NULLS LAST,
+      body DESC NULLS LAST, c_ts DESC) AS rn
+  FROM (
+    SELECT *,
+      CASE WHEN regexp_full_match(created_at, '{_TS_SHAPE}')
+           THEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') END AS c_ts,
+      CASE WHEN regexp_full_match(updated_at, '{_TS_SHAPE}')
+           THEN try_strptime(updated_at, '%Y-%m-%dT%H:%M:%SZ') END AS u_ts
+    FROM discussion_posts)
+  WHERE c_ts IS NOT NULL AND u_ts IS NOT NULL)
+WHERE rn = 1
+"""
+
 QUERIES: dict[str, str] = {
+    "ingest_posts": INGEST_POSTS,
     "report_dated": REPORT_DATED,
     "report_single": REPORT_SINGLE,
     "report_all": REPORT_ALL,
