@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -47,12 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """A stable output folder for one job under the shared folder.
+def output_dir(spark: SparkSession, job: str, source: str = "") -> str:
+    """A stable output folder for one job over one input folder.
 
-    Writes to it use overwrite mode, so a rerun replaces the previous output.
+    Writes to it use overwrite mode (or a keyed merge), so a rerun over the
+    same input replaces the previous output; runs over different inputs keep
+    separate folders.
     """
-    return f"{shared_dir(spark)}/cohortkit-out/{job}"
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12] if source else "default"
+    return f"{shared_dir(spark)}/cohortkit-out/{job}/{tag}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -41,7 +41,7 @@ def fill_template(template: str | Column, token: str | Column, value: Column | s
         return F.concat(F.lit(template[:at]), value, F.lit(template[at + len(token):]))
     tpl = F.lit(template) if isinstance(template, str) else template
     tok = F.lit(token) if isinstance(token, str) else token
-    at = F.instr(tpl, tok) if isinstance(token, str) else F.locate(tok, tpl)
+    at = F.position(tok, tpl)
     return F.when(at > 0, F.overlay(tpl, value, at, F.length(tok))).otherwise(tpl)
 
 

@@ -41,28 +41,28 @@ def report_dated(spark: SparkSession, root: str) -> DataFrame:
     """Per roster member, topics posted on in time; written as its own CSV."""
     t = _t(spark, root)
     rep = participation.roster_report(_listed(spark, root), t.roster, "dated")
-    return sinks.write_report(rep, config.output_dir(spark, "report_dated"))
+    return sinks.write_report(rep, config.output_dir(spark, "report_dated", root))
 
 
 def report_single(spark: SparkSession, root: str) -> DataFrame:
     """Per roster member, topics posted on at all; written as its own CSV."""
     t = _t(spark, root)
     rep = participation.roster_report(_listed(spark, root), t.roster, "single")
-    return sinks.write_report(rep, config.output_dir(spark, "report_single"))
+    return sinks.write_report(rep, config.output_dir(spark, "report_single", root))
 
 
 def report_all(spark: SparkSession, root: str) -> DataFrame:
     """Per roster member, distinct posts on listed topics; written as CSV."""
     t = _t(spark, root)
     rep = participation.roster_report(_listed(spark, root), t.roster, "all")
-    return sinks.write_report(rep, config.output_dir(spark, "report_all"))
+    return sinks.write_report(rep, config.output_dir(spark, "report_all", root))
 
 
 def report_unlisted(spark: SparkSession, root: str) -> DataFrame:
     """Counts for logins not on the roster; written as CSV."""
     t = _t(spark, root)
     rep = participation.unlisted_report(_listed(spark, root), t.roster)
-    return sinks.write_report(rep, config.output_dir(spark, "report_unlisted"))
+    return sinks.write_report(rep, config.output_dir(spark, "report_unlisted", root))
 
 
 def participation_report_run(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def participation_report_run(spark: SparkSession, root: str) -> DataFrame:
     listed = participation.listed_posts(t.posts, t.topics).persist()
     try:
         reports = participation.report_run(listed, t.roster)
-        base = config.output_dir(spark, "participation_report_run")
+        base = config.output_dir(spark, "participation_report_run", root)
         written = {name: sinks.write_report(df, f"{base}/{name}") for name, df in reports.items()}
     finally:
         listed.unpersist()
@@ -92,7 +92,7 @@ def topic_posts(spark: SparkSession, root: str) -> DataFrame:
 def daily_contributions(spark: SparkSession, root: str) -> DataFrame:
     """On-time first posts per day, written as a table for the chart."""
     daily = participation.daily_contributions(_listed(spark, root))
-    out = config.output_dir(spark, "daily_contributions")
+    out = config.output_dir(spark, "daily_contributions", root)
     daily.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -134,7 +134,7 @@ def sink_report_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the single report as NA-null CSV twice and read it back with positions."""
     t = _t(spark, root)
     rep = participation.roster_report(_listed(spark, root), t.roster, "single")
-    out = config.output_dir(spark, "sink_report_csv")
+    out = config.output_dir(spark, "sink_report_csv", root)
     sinks.write_report_csv(rep, out)
     sinks.write_report_csv(rep, out)
     back = sinks.read_report_csv(spark, out, sinks.REPORT_CSV_SCHEMA, ordinal="pos")
@@ -283,7 +283,7 @@ def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def ingest_roster(spark: SparkSession, root: str) -> DataFrame:
     """Clean roster table of handle, full name and email, written out."""
     table = roster.roster_table(_t(spark, root).roster)
-    out = config.output_dir(spark, "ingest_roster")
+    out = config.output_dir(spark, "ingest_roster", root)
     table.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -297,7 +297,7 @@ def roster_upsert(spark: SparkSession, root: str) -> DataFrame:
     """One current roster entry per handle, merged into a keyed table."""
     from cohortkit.sources import upsert
 
-    out = config.output_dir(spark, "roster_upsert")
+    out = config.output_dir(spark, "roster_upsert", root)
     upsert.merge_latest(
         spark,
         roster.clean_roster(_t(spark, root).roster),
@@ -353,7 +353,7 @@ def assign_slots(spark: SparkSession, root: str) -> DataFrame:
     """The seeded schedule; checks logged; one text file per course written."""
     t = _t(spark, root)
     sched, _, _ = allocation.check_and_schedule(t.members, t.slots)
-    out = config.output_dir(spark, "assign_slots")
+    out = config.output_dir(spark, "assign_slots", root)
     sinks.write_schedule_text(sched, out)
     sched.write.mode("overwrite").parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table").select(*allocation.SCHEDULE_COLUMNS)
@@ -375,7 +375,7 @@ def sink_schedule_text(spark: SparkSession, root: str) -> DataFrame:
     """Write each course's schedule text file and read the lines back."""
     t = _t(spark, root)
     sched = allocation.schedule(t.members, t.slots, seed=None)
-    out = config.output_dir(spark, "sink_schedule_text")
+    out = config.output_dir(spark, "sink_schedule_text", root)
     sinks.write_schedule_text(sched, out)
     return sinks.read_schedule_text(spark, out)
 
@@ -388,7 +388,7 @@ def ingest_gradesheet(spark: SparkSession, root: str) -> DataFrame:
     g = submissions.indexed_gradesheet(_t(spark, root).gradesheet).select(
         "row_key", "idx", "full_name", F.col("github_handle").alias("handle"), F.col("ta").alias("grader")
     )
-    out = config.output_dir(spark, "ingest_gradesheet")
+    out = config.output_dir(spark, "ingest_gradesheet", root)
     g.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -456,7 +456,7 @@ def submission_housekeeping(spark: SparkSession, root: str, assignment: int = co
     """Worklist, rename plan and purge plan as one action list, each written."""
     work, plan, listing = _plan(spark, root, assignment)
     purge = submissions.purge_plans(listing, plan)
-    out = config.output_dir(spark, "submission_housekeeping")
+    out = config.output_dir(spark, "submission_housekeeping", root)
     work.write.mode("overwrite").parquet(f"{out}/worklist")
     plan.write.mode("overwrite").parquet(f"{out}/rename_plan")
     purge.write.mode("overwrite").parquet(f"{out}/purge_plan")
@@ -491,7 +491,7 @@ def collection_run(spark: SparkSession, root: str) -> DataFrame:
     """Manifest of every listed handle; pending handles written for the collector."""
     t = _t(spark, root)
     m = collection.manifest(t.handle_lists, t.listing)
-    out = config.output_dir(spark, "collection_run")
+    out = config.output_dir(spark, "collection_run", root)
     m.write.mode("overwrite").parquet(f"{out}/manifest")
     written = spark.read.parquet(f"{out}/manifest")
     written.where(F.col("status") == "pending").select("assignment", "handle", "url").write.mode(
@@ -527,6 +527,6 @@ def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
     """Typed current posts table (partitioned by topic) and quarantine, rewritten."""
     from cohortkit.plans import ingest
 
-    out = config.output_dir(spark, "ingest_posts")
+    out = config.output_dir(spark, "ingest_posts", root)
     ingest.ingest_posts(_t(spark, root).posts, f"{out}/posts", f"{out}/quarantine")
     return ingest.read_posts_table(spark, f"{out}/posts")

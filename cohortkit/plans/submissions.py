@@ -11,9 +11,10 @@ the plans are tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.config import shared_dir
 from cohortkit.functions.text import folder_label, grader_for
 from cohortkit.operators.ordinal import positions
 
@@ -82,23 +83,15 @@ def worklists(labelled: DataFrame, graders_by_assignment: DataFrame) -> DataFram
     ).select("assignment", "row_key", "label", F.col("github_handle").alias("handle"), "grader")
 
 
-def rename_plans(work: DataFrame, listing: DataFrame) -> DataFrame:
-    """Status of each worklist row's move from handle to label, per assignment.
-
-    Rows are taken in row_key order against the assignment's entries (files
-    and folders): ``missing`` when the handle is null or no entry has that
-    name (an earlier rename of the same handle removed it); else ``conflict``
-    when the label is null or an entry already has it; else ``rename``.
+def _one_pass_status(work: DataFrame, entries: DataFrame) -> DataFrame:
+    """Statuses assuming no handle is spelled like another row's label.
 
     Labels are unique on a sheet (their number is the sheet position), so a
-    label created by one move never blocks another; the first renamable row
-    of a handle therefore renames it and later rows of that handle are
-    missing. This holds as long as no handle is spelled like another row's
-    label, which login syntax (no ``__``) rules out.
+    label created by one move never blocks another; the first movable row of
+    a handle renames it and later rows of that handle find it gone.
     """
-    entries = listing.select("assignment", F.col("name").alias("_entry")).distinct()
-    has_handle = entries.select("assignment", F.col("_entry").alias("handle"), F.lit(True).alias("_has_handle"))
-    has_label = entries.select("assignment", F.col("_entry").alias("label"), F.lit(True).alias("_label_taken"))
+    has_handle = entries.select("assignment", F.col("name").alias("handle"), F.lit(True).alias("_has_handle"))
+    has_label = entries.select("assignment", F.col("name").alias("label"), F.lit(True).alias("_label_taken"))
     rows = (
         work.join(has_handle, ["assignment", "handle"], "left")
         .join(has_label, ["assignment", "label"], "left")
@@ -106,11 +99,7 @@ def rename_plans(work: DataFrame, listing: DataFrame) -> DataFrame:
         .withColumn("_label_taken", F.coalesce("_label_taken", F.lit(False)))
     )
     movable = F.col("_has_handle") & F.col("label").isNotNull() & ~F.col("_label_taken")
-    first_move = (
-        rows.where(movable)
-        .groupBy("assignment", "handle")
-        .agg(F.min("row_key").alias("_first_move"))
-    )
+    first_move = rows.where(movable).groupBy("assignment", "handle").agg(F.min("row_key").alias("_first_move"))
     rows = rows.join(first_move, ["assignment", "handle"], "left")
     status = (
         F.when(F.col("handle").isNull() | ~F.col("_has_handle"), F.lit("missing"))
@@ -121,6 +110,84 @@ def rename_plans(work: DataFrame, listing: DataFrame) -> DataFrame:
     return rows.select("assignment", "row_key", "handle", "label", status.alias("status"))
 
 
+def _replay_status(plan: DataFrame, entries: DataFrame) -> DataFrame:
+    """Recompute every row's status from the moves of earlier rows in ``plan``.
+
+    A name is present at a row when the latest earlier move touching it
+    created it, or, without such a move, when the listing has it. This is an
+    as-of lookup: move events and name lookups of one (assignment, name) are
+    ordered by row_key, lookups before moves at the same row.
+    """
+    moves = plan.where(F.col("status") == "rename")
+    events = moves.select("assignment", F.col("handle").alias("name"), "row_key", F.lit(False).alias("_ev")).unionByName(
+        moves.select("assignment", F.col("label").alias("name"), "row_key", F.lit(True).alias("_ev"))
+    )
+    lookups = plan.select("assignment", F.col("handle").alias("name"), "row_key", F.lit("h").alias("_role")).unionByName(
+        plan.select("assignment", F.col("label").alias("name"), "row_key", F.lit("l").alias("_role"))
+    ).where(F.col("name").isNotNull())
+    both = events.select("*", F.lit(None).cast("string").alias("_role"), F.lit(1).alias("_order")).unionByName(
+        lookups.select("*", F.lit(None).cast("boolean").alias("_ev"), F.lit(0).alias("_order"))
+    )
+    before = (
+        Window.partitionBy("assignment", "name")
+        .orderBy("row_key", "_order")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    listed = entries.select("assignment", "name", F.lit(True).alias("_listed"))
+    seen = (
+        both.withColumn("_last", F.last("_ev", ignorenulls=True).over(before))
+        .where(F.col("_role").isNotNull())
+        .join(listed, ["assignment", "name"], "left")
+        .withColumn("_present", F.coalesce("_last", "_listed", F.lit(False)))
+        .groupBy("assignment", "row_key")
+        .agg(
+            F.max(F.when(F.col("_role") == "h", F.col("_present"))).alias("_h"),
+            F.max(F.when(F.col("_role") == "l", F.col("_present"))).alias("_l"),
+        )
+    )
+    rows = plan.drop("status").join(seen, ["assignment", "row_key"], "left")
+    status = (
+        F.when(F.col("handle").isNull() | ~F.coalesce("_h", F.lit(False)), F.lit("missing"))
+        .when(F.col("label").isNull() | F.coalesce("_l", F.lit(False)), F.lit("conflict"))
+        .otherwise(F.lit("rename"))
+    )
+    return rows.select("assignment", "row_key", "handle", "label", status.alias("status"))
+
+
+def rename_plans(work: DataFrame, listing: DataFrame, max_rounds: int = 50) -> DataFrame:
+    """Status of each worklist row's move from handle to label, per assignment.
+
+    Rows are taken in row_key order against the assignment's entries (files
+    and folders): ``missing`` when the handle is null or no entry has that
+    name (an earlier rename of the same handle removed it); else ``conflict``
+    when the label is null or an entry already has it (also one created by
+    an earlier rename); else ``rename``, which moves the entry.
+
+    The statuses are the fixed point of :func:`_replay_status`: row k's
+    status depends only on earlier rows, so every round settles at least one
+    more row, and a round that changes nothing has reached the sequential
+    result. The first guess is exact unless some handle is spelled like
+    another row's label, so one confirming round is the usual cost.
+    """
+    entries = listing.select("assignment", "name").distinct()
+    spark = work.sparkSession
+    shared_dir(spark)
+    plan = _one_pass_status(work, entries).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        nxt = _replay_status(plan, entries).checkpoint(eager=True)
+        changed = (
+            nxt.alias("n")
+            .join(plan.alias("o"), ["assignment", "row_key"])
+            .where(F.col("n.status") != F.col("o.status"))
+            .limit(1)
+            .count()
+        )
+        plan = nxt
+        if changed == 0:
+            return plan
+    raise RuntimeError(f"rename plan did not settle in {max_rounds} rounds")
+
+
 def purge_plans(listing: DataFrame, plans: DataFrame) -> DataFrame:
     """Directories to delete after the renames, per assignment.
 

@@ -88,7 +88,7 @@ def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
 
     The course is the file name before ``_Presentations``/``.csv``; two-digit
     years are 20yy; the one space after the comma is dropped, any further
-    padding of the name is kept.
+    padding of the name is kept, and an empty name is null.
     """
     df = (
         spark.read.schema("Date STRING, Name STRING")
@@ -104,7 +104,7 @@ def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(
         course.alias("course"),
         day.alias("slot_date"),
-        F.regexp_replace(F.col("Name"), "^ ", "").alias("name"),
+        F.nullif(F.regexp_replace(F.col("Name"), "^ ", ""), F.lit("")).alias("name"),
     )
 
 
