@@ -20,6 +20,10 @@ from cohortkit.plans.posts import FIRST_POST_NULLS_LAST, FIRST_POST_ORDER, first
 from cohortkit.plans.roster import clean_roster, email_key, named_handles
 
 
+# Columns that decide a first post and whether it is on time.
+_FIRST_POST_FIELDS = ["topic", "username", "userid", "post_ts", "title", "body", "post_id", "date", "cutoff"]
+
+
 def _topics_with_cutoff(topics: DataFrame) -> DataFrame:
     return topics.where(F.col("cutoff").isNotNull()).select("topic", "cutoff")
 
@@ -47,7 +51,7 @@ def chronological(posts: DataFrame) -> DataFrame:
 def late_post_audit(posts: DataFrame, topics: DataFrame) -> DataFrame:
     """Per topic with a cutoff: first posts on time, late or undated, and users."""
     dated = _topics_with_cutoff(topics)
-    firsts = first_posts(posts.join(dated, "topic", "inner"))
+    firsts = first_posts(posts.join(dated, "topic", "inner").select(*_FIRST_POST_FIELDS))
     stats = firsts.groupBy("topic").agg(
         F.count(F.when(F.col("date") <= F.col("cutoff"), 1)).alias("on_time"),
         F.count(F.when(F.col("date") > F.col("cutoff"), 1)).alias("late"),
@@ -68,14 +72,15 @@ def late_arrivals(posts: DataFrame, topics: DataFrame) -> DataFrame:
     This sizes how long a streaming job must keep state open for a topic.
     """
     dated = _topics_with_cutoff(topics)
-    firsts = first_posts(posts.join(dated, "topic", "inner"))
+    firsts = first_posts(posts.join(dated, "topic", "inner").select(*_FIRST_POST_FIELDS, "fetched_at"))
     midnight = F.date_add(F.col("cutoff"), 1).cast("timestamp_ntz")
+    delay = F.expr("timestampdiff(DAY, cast(date_add(cutoff, 1) AS TIMESTAMP_NTZ), fetched_at)")
     ok = firsts.where(F.col("date") <= F.col("cutoff"))
     late = F.col("fetched_at") >= midnight
     stats = ok.groupBy("topic").agg(
         F.count(F.lit(1)).alias("on_time"),
         F.count(F.when(late, 1)).alias("landed_late"),
-        F.max(F.when(late, F.expr("timestampdiff(DAY, cast(date_add(cutoff, 1) AS TIMESTAMP_NTZ), fetched_at)"))).alias("max_delay_days"),
+        F.max(F.when(late, delay)).alias("max_delay_days"),
     )
     return dated.join(stats, "topic", "left").select(
         "topic",
@@ -95,7 +100,7 @@ def roster_coverage(listed_all_topics: DataFrame, topics: DataFrame, roster_resp
     handles = named_handles(roster_responses)
     roster_size = handles.count()
     posted = (
-        topic_first_posts(listed_all_topics)
+        topic_first_posts(listed_all_topics.select(*_FIRST_POST_FIELDS))
         .where("on_time")
         .select("topic", "username")
         .distinct()
@@ -128,7 +133,7 @@ def missing_posts(listed_all_topics: DataFrame, topics: DataFrame, roster_respon
     handles = named_handles(roster_responses)
     dated = _topics_with_cutoff(topics)
     done = (
-        topic_first_posts(listed_all_topics)
+        topic_first_posts(listed_all_topics.select(*_FIRST_POST_FIELDS))
         .where("on_time")
         .select("username", "topic")
         .distinct()

@@ -30,9 +30,20 @@ VARIANTS = ("dated", "single", "all")
 REPORT_COLUMNS = ["fullname", "username", "userid", "email", "total_count"]
 
 
-def listed_posts(raw_posts: DataFrame, topics: DataFrame) -> DataFrame:
-    """Current posts on listed topics, each with its topic's cutoff."""
-    return on_listed_topics(current_posts(raw_posts), topics)
+def listed_posts(raw_posts: DataFrame, topics: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Current posts on listed topics, each with its topic's cutoff.
+
+    ``carry`` limits the landed columns moved (see ``current_posts``).
+    """
+    return on_listed_topics(current_posts(raw_posts, carry), topics)
+
+
+# Landed columns each report variant needs.
+VARIANT_COLUMNS = {
+    "dated": ["topic", "user", "title", "body", "created_at"],
+    "single": ["topic", "user"],
+    "all": ["topic", "user", "title", "body", "created_at"],
+}
 
 
 def topic_first_posts(listed: DataFrame) -> DataFrame:
@@ -45,7 +56,8 @@ def topic_first_posts(listed: DataFrame) -> DataFrame:
 def counted_units(listed: DataFrame, variant: str) -> DataFrame:
     """The rows a report variant counts, one per counted unit."""
     if variant == "dated":
-        return topic_first_posts(listed).where("on_time").select(*USER_KEY)
+        needed = listed.select(*USER_KEY, "post_ts", "title", "body", "post_id", "date", "cutoff")
+        return topic_first_posts(needed).where("on_time").select(*USER_KEY)
     if variant == "single":
         return listed.select(*USER_KEY).distinct()
     if variant == "all":
@@ -133,8 +145,9 @@ def daily_contributions(listed: DataFrame) -> DataFrame:
     Equal posts (same login, id, title, body and time) on two topics count
     once. Days without posts and undated posts are absent.
     """
+    needed = listed.select(*USER_KEY, "post_ts", "title", "body", "post_id", "created_at", "date", "cutoff")
     counted = (
-        topic_first_posts(listed)
+        topic_first_posts(needed)
         .where("on_time")
         .select("username", "userid", "title", "body", "created_at", "date")
         .distinct()
