@@ -534,3 +534,37 @@ def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
     out = config.output_dir(spark, "ingest_posts", root)
     ingest.ingest_posts(_t(spark, root).posts, f"{out}/posts", f"{out}/quarantine")
     return ingest.read_posts_table(spark, f"{out}/posts")
+
+
+# ------------------------------------------------------- column operators
+
+
+def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The single report's rows projected to the printed columns, in order."""
+    from cohortkit.operators.columns import project
+
+    t = _t(spark, root)
+    rep = participation.roster_report(_variant(spark, root, "single"), t.roster, "single")
+    return project(rep, ["username", "fullname", "total_count"])
+
+
+def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-row distinct of the flattened landed posts (nulls compare equal)."""
+    return posts.flatten_posts(_t(spark, root).posts).distinct()
+
+
+def derive_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Gradesheet rows with derived label and grader columns (native expressions)."""
+    from cohortkit.functions.text import grader_for
+    from cohortkit.operators.columns import derive
+
+    t = _t(spark, root)
+    odd, even = submissions.graders(t.gradesheet)
+    sheet = submissions.indexed_gradesheet(t.gradesheet)
+    out = derive(
+        sheet,
+        label=lambda d: _folder_label(d["idx"], d["full_name"]),
+        odd_grader=lambda d: grader_for(F.lit(1), odd, even),
+        handle=lambda d: d["github_handle"],
+    )
+    return out.select("row_key", "idx", "label", "handle", "odd_grader")

@@ -1,5 +1,6 @@
 """Reusable DataFrame operators."""
 
+from cohortkit.operators.columns import derive, project, rename
 from cohortkit.operators.components import connected_components
 from cohortkit.operators.dedup import first_per_key, latest_per_key
 from cohortkit.operators.ordinal import positions
@@ -10,10 +11,13 @@ __all__ = [
     "approx_distinct",
     "approx_quantiles",
     "connected_components",
+    "derive",
     "deal",
     "first_per_key",
     "latest_per_key",
     "positions",
+    "project",
+    "rename",
     "seeded_key",
     "seeded_order",
 ]

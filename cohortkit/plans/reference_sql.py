@@ -526,7 +526,21 @@ FROM (
 WHERE rn = 1
 """
 
+PROJECT_COLUMNS = "SELECT username, fullname, total_count FROM (" + REPORT_SINGLE + ")"
+
+DISTINCT_ROWS = DISTINCT_POSTS
+
+DERIVE_COLUMNS = _with(_GRADERS) + """
+SELECT row_key, CAST(row_number() OVER (ORDER BY row_key) - 1 AS BIGINT) AS idx,
+  CAST(row_number() OVER (ORDER BY row_key) AS VARCHAR) || '__' || replace(lower(full_name), ' ', '_') AS label,
+  github_handle AS handle, (SELECT odd FROM g) AS odd_grader
+FROM gradesheet_rows
+"""
+
 QUERIES: dict[str, str] = {
+    "project_columns": PROJECT_COLUMNS,
+    "distinct_rows": DISTINCT_ROWS,
+    "derive_columns": DERIVE_COLUMNS,
     "ingest_posts": INGEST_POSTS,
     "report_dated": REPORT_DATED,
     "report_single": REPORT_SINGLE,

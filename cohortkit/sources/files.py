@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import clean_field
+from cohortkit.operators.columns import rename
 
 # JSON objects of one landed post, as fetched from the forum.
 POST_JSON_SCHEMA = (
@@ -75,11 +76,12 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
-    return raw.select(
-        clean_field(F.col("`GitHub User ID`")).alias("username"),
-        clean_field(F.col("`Full Legal Name (Lastname, First Middle)`")).alias("fullname"),
-        clean_field(F.col("`University Email`")).alias("email"),
-        clean_field(F.col("`Timestamp`")).try_cast("timestamp_ntz").alias("submitted_at"),
+    named = rename(raw, ROSTER_HEADERS)
+    return named.select(
+        clean_field("username").alias("username"),
+        clean_field("fullname").alias("fullname"),
+        clean_field("email").alias("email"),
+        clean_field("submitted_at").try_cast("timestamp_ntz").alias("submitted_at"),
     )
 
 
