@@ -31,7 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). On a
     cluster one of them must be set to a shared file system. Only in local
     mode, when neither is set, a fresh temporary folder is made and installed
-    as the checkpoint folder, so that lineage cuts still work in tests.
+    as the context's checkpoint folder, so that lineage cuts still work in
+    tests; later calls find it there.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -42,7 +43,6 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir must name a shared folder on a cluster"
             )
         base = tempfile.mkdtemp(prefix="cohortkit-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

@@ -1,9 +1,13 @@
-"""Connected components of an edge list, by iterative min-label propagation.
+"""Connected components of an edge list, by min-label propagation with
+pointer jumping.
 
 Each round every node takes the smallest label among itself and its
-neighbours; it stops when no label changes. Every round is a join and a
-grouped minimum (both partially aggregated), and the labels are written to the
-checkpoint folder each round so the plan does not grow with the iterations.
+neighbours, then the label of its label (labels are node ids of the same
+component), which halves the remaining distance along long chains, so the
+number of rounds grows with the logarithm of the component diameter rather
+than the diameter itself. It stops when no label changes. Every round is two
+joins and a grouped minimum (partially aggregated), and the labels are written
+to the checkpoint folder each round so the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -36,10 +40,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         spread = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label")
         )
+        spread_min = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
+        hop = spread_min.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
         new = (
-            labels.unionByName(spread)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
+            spread_min.join(hop, spread_min["label"] == hop["_via"], "left")
+            .select("node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
         changed = (

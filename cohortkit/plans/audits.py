@@ -20,6 +20,8 @@ from cohortkit.plans.posts import FIRST_POST_NULLS_LAST, FIRST_POST_ORDER, first
 from cohortkit.plans.roster import clean_roster, email_key, named_handles
 
 
+# Largest dimension (in rows) that is broadcast without further checks.
+DIMENSION_BROADCAST_ROWS = 100_000
 # Columns that decide a first post and whether it is on time.
 _FIRST_POST_FIELDS = ["topic", "username", "userid", "post_ts", "title", "body", "post_id", "date", "cutoff"]
 
@@ -138,7 +140,10 @@ def missing_posts(listed_all_topics: DataFrame, topics: DataFrame, roster_respon
         .select("username", "topic")
         .distinct()
     )
-    grid = handles.crossJoin(dated)
+    # The dated topics are a dimension; broadcast them only when counted small.
+    n_dated = dated.count()
+    topics_side = F.broadcast(dated) if n_dated <= DIMENSION_BROADCAST_ROWS else dated
+    grid = handles.crossJoin(topics_side)
     return grid.join(done, ["username", "topic"], "left_anti").select("username", "topic", "cutoff")
 
 

@@ -101,3 +101,19 @@ def test_ingest_batches_in_any_order_equal_one_batch(spark, data_dir):
     assert sorted(map(tuple, merged)) == sorted(map(tuple, whole))
     quarantine = spark.read.parquet(f"{root}/quarantine")
     assert quarantine.count() == raw.count() - ingest.valid_versions(ingest.typed_versions(raw)).count()
+
+
+def test_range_merge_rerun_of_a_committed_version_is_idempotent(spark):
+    from cohortkit.sources import upsert
+
+    path = _fresh(spark, "ranges")
+    schema = "k BIGINT, v BIGINT, s STRING"
+    first = spark.createDataFrame([(1, 1, "a"), (2_000_005, 1, "b")], schema)
+    second = spark.createDataFrame([(1, 2, "a2"), (3, 1, "c")], schema)
+    upsert.merge_ranges(spark, first, path, "k", ["v"], 1_000_000, 0)
+    upsert.merge_ranges(spark, second, path, "k", ["v"], 1_000_000, 1)
+    upsert.merge_ranges(spark, second, path, "k", ["v"], 1_000_000, 1)  # replay after a crash
+    got = sorted(tuple(r) for r in upsert.read_ranges(spark, path, schema).collect())
+    assert got == [(1, 2, "a2"), (3, 1, "c"), (2_000_005, 1, "b")]
+    with pytest.raises(ValueError):
+        upsert.merge_ranges(spark, first, path, "k", ["v"], 1_000_000, 0)
