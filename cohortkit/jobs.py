@@ -568,3 +568,16 @@ def derive_columns(spark: SparkSession, root: str) -> DataFrame:
         handle=lambda d: d["github_handle"],
     )
     return out.select("row_key", "idx", "label", "handle", "odd_grader")
+
+
+def handle_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Listed handles that match a gradesheet handle only loosely."""
+    t = _t(spark, root)
+    return collection.handle_reconciliation(t.handle_lists, t.gradesheet)
+
+
+def grader_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per grader: sheet rows, share, assignments graded, total worklist rows."""
+    t = _t(spark, root)
+    odd, even = submissions.graders(t.gradesheet)
+    return submissions.grader_balance(t.gradesheet, submissions.rotation(t.listing, odd, even))

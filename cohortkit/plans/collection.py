@@ -83,3 +83,25 @@ def progress(handle_lists: DataFrame, listing: DataFrame) -> DataFrame:
         F.count(F.when(F.col("status") == "pending", 1)).cast("bigint").alias("pending"),
     )
     return stats.withColumn("share", F.col("collected").cast("double") / F.col("listed"))
+
+
+def handle_reconciliation(handle_lists: DataFrame, gradesheet: DataFrame) -> DataFrame:
+    """Listed handles that match a gradesheet handle only loosely.
+
+    Per assignment, a listed handle that equals no gradesheet handle exactly
+    is paired with every gradesheet row whose handle has the same loose key
+    (trimmed, leading ``@`` and URL path dropped, lower case), so the list
+    can be fixed before collecting.
+    """
+    from cohortkit.functions.text import loose_login
+
+    listed = tokens(handle_lists).select("assignment", "handle").distinct()
+    sheet = gradesheet.where(F.col("github_handle").isNotNull()).select(
+        "row_key", F.col("github_handle").alias("sheet_handle")
+    )
+    exact = sheet.select(F.col("sheet_handle").alias("handle")).distinct()
+    unknown = listed.join(exact, "handle", "left_anti").withColumn("_key", loose_login("handle"))
+    keyed = sheet.withColumn("_skey", loose_login("sheet_handle"))
+    return unknown.join(keyed, unknown["_key"] == keyed["_skey"], "inner").select(
+        "assignment", "handle", "sheet_handle", "row_key"
+    )

@@ -537,7 +537,28 @@ SELECT row_key, CAST(row_number() OVER (ORDER BY row_key) - 1 AS BIGINT) AS idx,
 FROM gradesheet_rows
 """
 
+HANDLE_RECONCILIATION = _with(_SPLIT) + f""",
+sheet AS (SELECT row_key, github_handle AS sheet_handle FROM gradesheet_rows WHERE github_handle IS NOT NULL)
+SELECT DISTINCT h.assignment, h.handle, s.sheet_handle, s.row_key
+FROM (SELECT DISTINCT assignment, handle FROM tok) h
+JOIN sheet s ON {_norm('h.handle')} = {_norm('s.sheet_handle')}
+WHERE h.handle NOT IN (SELECT sheet_handle FROM sheet)
+"""
+
+GRADER_BALANCE = _with(_GRADERS) + """,
+rot AS (
+  SELECT CASE WHEN ((a.assignment % 2) + 2) % 2 = 1 THEN g.odd ELSE g.even END AS grader
+  FROM (SELECT DISTINCT assignment FROM folder_listing) a, g)
+SELECT r.ta AS grader, CAST(count(*) AS BIGINT) AS rows,
+  count(*) / (SELECT count(*) FROM gradesheet_rows) AS share,
+  CAST(coalesce((SELECT count(*) FROM rot WHERE rot.grader = r.ta), 0) AS BIGINT) AS assignments,
+  CAST(count(*) * coalesce((SELECT count(*) FROM rot WHERE rot.grader = r.ta), 0) AS BIGINT) AS total_work
+FROM gradesheet_rows r WHERE r.ta IS NOT NULL GROUP BY r.ta
+"""
+
 QUERIES: dict[str, str] = {
+    "handle_reconciliation": HANDLE_RECONCILIATION,
+    "grader_balance": GRADER_BALANCE,
     "project_columns": PROJECT_COLUMNS,
     "distinct_rows": DISTINCT_ROWS,
     "derive_columns": DERIVE_COLUMNS,

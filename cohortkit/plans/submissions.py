@@ -236,3 +236,26 @@ def grader_load(work: DataFrame, plans: DataFrame, graders_by_assignment: DataFr
         "grader",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["n_work", "n_rename", "n_conflict", "n_missing"]],
     )
+
+
+def grader_balance(gradesheet: DataFrame, graders_by_assignment: DataFrame) -> DataFrame:
+    """Per grader: sheet rows, share of the sheet, assignments graded, and
+    the total worklist rows over those assignments."""
+    total = gradesheet.count()
+    rows = gradesheet.where(F.col("ta").isNotNull()).groupBy(F.col("ta").alias("grader")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows")
+    )
+    turns = graders_by_assignment.where(F.col("grader").isNotNull()).groupBy("grader").agg(
+        F.count(F.lit(1)).cast("bigint").alias("assignments")
+    )
+    joined = rows.join(turns, "grader", "left").withColumn(
+        "assignments", F.coalesce("assignments", F.lit(0)).cast("bigint")
+    )
+    share = F.lit(None).cast("double") if total == 0 else F.col("rows").cast("double") / F.lit(float(total))
+    return joined.select(
+        "grader",
+        "rows",
+        share.alias("share"),
+        "assignments",
+        (F.col("rows") * F.col("assignments")).cast("bigint").alias("total_work"),
+    )
