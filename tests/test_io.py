@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
@@ -46,9 +47,6 @@ def test_sink_report_csv_matches_report(spark, data_dir):
 def test_posts_json_reader(spark):
     root = _fresh(spark, "json")
     topic_dir = f"{root}/topic=a_b"
-    spark.sparkContext.parallelize([0]).count()
-    import os
-
     os.makedirs(topic_dir, exist_ok=True)
     # Made-up landed posts: a deleted account, a quote, a newline and Unicode.
     with open(f"{topic_dir}/one.json", "w", encoding="utf-8") as f:
@@ -75,10 +73,9 @@ def test_roster_csv_requires_headers(spark):
 
 
 def test_schedule_csv_reader(spark):
-    import os
-
     root = _fresh(spark, "sched")
     os.makedirs(root, exist_ok=True)
+    # Made-up published schedule: bare CR line ends, padded and missing names.
     with open(f"{root}/SOSC_13100.csv", "wb") as f:
         f.write(b"Date,Name\r3/17/20, Ann Lee\r3/17/20,  Bo\r12/1/19, ")
     got = [tuple(r) for r in files.read_schedule_csv(spark, f"{root}/*.csv").collect()]
