@@ -25,17 +25,17 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def _listed(spark: SparkSession, root: str, carry: list[str] | None = None) -> DataFrame:
+def _listed(spark: SparkSession, root: str, with_body: bool = True) -> DataFrame:
     t = _t(spark, root)
-    return participation.listed_posts(t.posts, t.topics, carry)
+    return participation.listed_posts(t.posts, t.topics, with_body)
 
 
-def _current(spark: SparkSession, root: str, carry: list[str] | None = None) -> DataFrame:
-    return posts.current_posts(_t(spark, root).posts, carry)
+def _current(spark: SparkSession, root: str, with_body: bool = True) -> DataFrame:
+    return posts.current_posts(_t(spark, root).posts, with_body)
 
 
 def _variant(spark: SparkSession, root: str, variant: str) -> DataFrame:
-    return _listed(spark, root, participation.VARIANT_COLUMNS[variant])
+    return _listed(spark, root, participation.VARIANT_NEEDS_BODY[variant])
 
 
 # ---------------------------------------------------------------- reports
@@ -117,7 +117,7 @@ def join_full_roster(spark: SparkSession, root: str) -> DataFrame:
 def join_anti_roster(spark: SparkSession, root: str) -> DataFrame:
     """Listed current posts by logins that are not roster handles."""
     t = _t(spark, root)
-    return participation.unlisted_posts(_listed(spark, root, ["topic", "user"]), t.roster)
+    return participation.unlisted_posts(_listed(spark, root, with_body=False), t.roster)
 
 
 def sort_report(spark: SparkSession, root: str) -> DataFrame:
@@ -175,13 +175,13 @@ def first_post_per_user(spark: SparkSession, root: str) -> DataFrame:
 
 def count_over_user(spark: SparkSession, root: str) -> DataFrame:
     """Each current post with its login's number of current posts."""
-    cur = _current(spark, root, ["topic", "user"]).select("post_id", "topic", "username")
+    cur = _current(spark, root, with_body=False).select("post_id", "topic", "username")
     return audits.count_over(cur, "username", "total_count")
 
 
 def count_over_date(spark: SparkSession, root: str) -> DataFrame:
     """Each current post with the number of current posts on its day."""
-    cur = _current(spark, root, ["created_at"]).select("post_id", "date")
+    cur = _current(spark, root, with_body=False).select("post_id", "date")
     return audits.count_over(cur, "date", "daily_count")
 
 
@@ -193,13 +193,13 @@ def sort_chronological(spark: SparkSession, root: str) -> DataFrame:
 
 def join_topic_cutoffs(spark: SparkSession, root: str) -> DataFrame:
     """Current posts on listed topics with the topic's cutoff."""
-    return _listed(spark, root, ["topic", "created_at"]).select("post_id", "topic", "date", "cutoff")
+    return _listed(spark, root, with_body=False).select("post_id", "topic", "date", "cutoff")
 
 
 def filter_cutoff(spark: SparkSession, root: str) -> DataFrame:
     """Current posts on listed topics dated on or before the cutoff."""
     return (
-        _listed(spark, root, ["topic", "created_at"])
+        _listed(spark, root, with_body=False)
         .where(posts.on_time("date", "cutoff"))
         .select("post_id", "topic", "date", "cutoff")
     )
@@ -228,31 +228,31 @@ def fill_template(spark: SparkSession, root: str) -> DataFrame:
 def late_post_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per dated topic: first posts on time, late, undated; distinct users."""
     t = _t(spark, root)
-    return audits.late_post_audit(_current(spark, root, ["topic", "user", "title", "body", "created_at"]), t.topics)
+    return audits.late_post_audit(_current(spark, root), t.topics)
 
 
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per dated topic: on-time first posts that landed after the cutoff day."""
     t = _t(spark, root)
-    return audits.late_arrivals(_current(spark, root, ["topic", "user", "title", "body", "created_at"]), t.topics)
+    return audits.late_arrivals(_current(spark, root), t.topics)
 
 
 def roster_coverage_per_topic(spark: SparkSession, root: str) -> DataFrame:
     """Per listed topic: share of named roster handles that posted in time."""
     t = _t(spark, root)
-    return audits.roster_coverage(_listed(spark, root, ["topic", "user", "title", "body", "created_at"]), t.topics, t.roster)
+    return audits.roster_coverage(_listed(spark, root), t.topics, t.roster)
 
 
 def missing_posts_per_member(spark: SparkSession, root: str) -> DataFrame:
     """Each named handle and dated topic without an on-time first post."""
     t = _t(spark, root)
-    return audits.missing_posts(_listed(spark, root, ["topic", "user", "title", "body", "created_at"]), t.topics, t.roster)
+    return audits.missing_posts(_listed(spark, root), t.topics, t.roster)
 
 
 def unlisted_login_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Roster entries that loosely match an unlisted poster's login."""
     t = _t(spark, root)
-    return audits.login_candidates(_listed(spark, root, ["topic", "user"]), t.roster)
+    return audits.login_candidates(_listed(spark, root, with_body=False), t.roster)
 
 
 def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -263,12 +263,12 @@ def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def renamed_logins(spark: SparkSession, root: str) -> DataFrame:
     """Accounts seen under two or more logins."""
-    return audits.renamed_logins(_current(spark, root, ["user", "created_at"]))
+    return audits.renamed_logins(_current(spark, root, with_body=False))
 
 
 def top_posters(spark: SparkSession, root: str) -> DataFrame:
     """The most active logins on listed topics."""
-    return audits.top_posters(_listed(spark, root, ["topic", "user"]), config.TOP_POSTERS_K)
+    return audits.top_posters(_listed(spark, root, with_body=False), config.TOP_POSTERS_K)
 
 
 def approx_distinct_posters_per_topic(spark: SparkSession, root: str) -> DataFrame:
@@ -278,7 +278,7 @@ def approx_distinct_posters_per_topic(spark: SparkSession, root: str) -> DataFra
 
 def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median and 90th percentile of body length per listed topic."""
-    return audits.body_length_quantiles(_listed(spark, root, ["topic", "body"]))
+    return audits.body_length_quantiles(_listed(spark, root))
 
 
 # ---------------------------------------------------------------- roster

@@ -30,20 +30,17 @@ VARIANTS = ("dated", "single", "all")
 REPORT_COLUMNS = ["fullname", "username", "userid", "email", "total_count"]
 
 
-def listed_posts(raw_posts: DataFrame, topics: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def listed_posts(raw_posts: DataFrame, topics: DataFrame, with_body: bool = True) -> DataFrame:
     """Current posts on listed topics, each with its topic's cutoff.
 
-    ``carry`` limits the landed columns moved (see ``current_posts``).
+    ``with_body=False`` leaves post bodies out of the read and the shuffles.
     """
-    return on_listed_topics(current_posts(raw_posts, carry), topics)
+    return on_listed_topics(current_posts(raw_posts, with_body), topics)
 
 
-# Landed columns each report variant needs.
-VARIANT_COLUMNS = {
-    "dated": ["topic", "user", "title", "body", "created_at"],
-    "single": ["topic", "user"],
-    "all": ["topic", "user", "title", "body", "created_at"],
-}
+# Whether each report variant needs post bodies (first-post tie-break, or
+# telling distinct posts apart).
+VARIANT_NEEDS_BODY = {"dated": True, "single": False, "all": True}
 
 
 def topic_first_posts(listed: DataFrame) -> DataFrame:

@@ -39,61 +39,49 @@ def flatten_posts(raw: DataFrame, with_id: bool = False) -> DataFrame:
     return raw.select(*cols)
 
 
-RAW_COLUMNS = ["topic", "user", "title", "body", "created_at", "updated_at", "fetched_at"]
+# Tie order between versions equal in updated_at and fetched_at: the short
+# fields first, the body last. A caller that leaves the body out still gets
+# the same version's other fields, since they are a prefix of this order.
+VERSION_TIE_ORDER = ["topic", "username", "userid", "created_at", "title", "body"]
 
 
-def version_digest() -> Column:
-    """MD5 of a landed version's content, the last tie-break between versions.
-
-    Fields are joined with a unit separator, nulls written as a record
-    separator, so distinct rows give distinct texts.
-    """
-    null = F.lit("\x1e")
-    parts = [
-        F.col("topic"),
-        F.col("user.login"),
-        F.col("user.id").cast("string"),
-        F.col("title"),
-        F.col("body"),
-        F.col("created_at"),
-    ]
-    return F.md5(F.concat_ws("\x1f", *[F.coalesce(p, null) for p in parts]))
-
-
-def current_posts(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def current_posts(raw: DataFrame, with_body: bool = True) -> DataFrame:
     """One row per post_id: its latest version, flattened, with time and date.
 
     Columns: post_id, topic, username, userid, title, body, created_at,
     updated_at, fetched_at, post_ts (TIMESTAMP_NTZ, null when malformed) and
     date (the text's own calendar date, null when malformed).
 
-    ``carry`` names the landed columns the caller needs (default: all);
-    the others come back null. Only carried columns travel through the
-    shuffle, so a count that needs no post text never moves the bodies.
-    Versions that tie on updated_at and fetched_at are told apart by a hash
-    of the whole landed row, so every caller picks the same version.
+    With ``with_body=False`` the body is neither read nor shuffled (it comes
+    back null): counts and dates need only the short fields. Versions equal
+    in updated_at and fetched_at are ordered by ``VERSION_TIE_ORDER``.
     """
-    keep = list(RAW_COLUMNS) if carry is None else [c for c in RAW_COLUMNS if c in carry or c in ("updated_at", "fetched_at")]
-    tie = version_digest().alias("_tie")
-    slim = raw.select("post_id", *keep, tie)
-    latest = latest_per_key(slim, ["post_id"], ["updated_at", "fetched_at", "_tie"])
-
-    def col(name: str, typ: str):
-        return F.col(name) if name in keep else F.lit(None).cast(typ)
-
-    created = col("created_at", "string")
+    ties = VERSION_TIE_ORDER if with_body else VERSION_TIE_ORDER[:-1]
+    slim = raw.select(
+        "post_id",
+        "updated_at",
+        "fetched_at",
+        "topic",
+        F.col("user.login").alias("username"),
+        F.col("user.id").alias("userid"),
+        "created_at",
+        "title",
+        *(["body"] if with_body else []),
+    )
+    latest = latest_per_key(slim, ["post_id"], ["updated_at", "fetched_at", *ties])
+    body = F.col("body") if with_body else F.lit(None).cast("string")
     return latest.select(
         "post_id",
-        col("topic", "string").alias("topic"),
-        (F.col("user.login") if "user" in keep else F.lit(None).cast("string")).alias("username"),
-        (F.col("user.id") if "user" in keep else F.lit(None).cast("bigint")).alias("userid"),
-        col("title", "string").alias("title"),
-        col("body", "string").alias("body"),
-        created.alias("created_at"),
+        "topic",
+        "username",
+        "userid",
+        "title",
+        body.alias("body"),
+        "created_at",
         "updated_at",
         "fetched_at",
-        post_time(created).alias("post_ts"),
-        post_date(created).alias("date"),
+        post_time("created_at").alias("post_ts"),
+        post_date("created_at").alias("date"),
     )
 
 

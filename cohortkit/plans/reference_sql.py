@@ -31,10 +31,9 @@ cur AS (
   FROM (
     SELECT *, row_number() OVER (
       PARTITION BY post_id
-      ORDER BY updated_at DESC, fetched_at DESC,
-               md5(concat_ws(chr(31), coalesce(topic, chr(30)), coalesce("user".login, chr(30)),
-                   coalesce(CAST("user".id AS VARCHAR), chr(30)), coalesce(title, chr(30)),
-                   coalesce(body, chr(30)), coalesce(created_at, chr(30)))) DESC) AS rn
+      ORDER BY updated_at DESC, fetched_at DESC, topic DESC NULLS LAST,
+               "user".login DESC NULLS LAST, "user".id DESC NULLS LAST, created_at DESC NULLS LAST,
+               title DESC NULLS LAST, body DESC NULLS LAST) AS rn
     FROM discussion_posts)
   WHERE rn = 1
 )"""
