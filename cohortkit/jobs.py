@@ -74,11 +74,13 @@ def participation_report_run(spark: SparkSession, root: str) -> DataFrame:
     its own folder; posts are read and resolved once and kept in memory."""
     t = _t(spark, root)
     listed = participation.listed_posts(t.posts, t.topics).persist()
+    firsts = participation.dated_first_posts(listed).persist()
     try:
-        reports = participation.report_run(listed, t.roster)
+        reports = participation.report_run(listed, t.roster, firsts)
         base = config.output_dir(spark, "participation_report_run", root)
         written = {name: sinks.write_report(df, f"{base}/{name}") for name, df in reports.items()}
     finally:
+        firsts.unpersist()
         listed.unpersist()
     return participation.stacked_reports(written)
 

@@ -50,11 +50,25 @@ def topic_first_posts(listed: DataFrame) -> DataFrame:
     return first_posts(listed).withColumn("on_time", on_time("date", "cutoff"))
 
 
-def counted_units(listed: DataFrame, variant: str) -> DataFrame:
-    """The rows a report variant counts, one per counted unit."""
+# Columns that decide a first post, whether it is on time, and what the daily
+# series compares.
+FIRST_POST_COLUMNS = [*USER_KEY, "post_ts", "title", "body", "post_id", "created_at", "date", "cutoff"]
+
+
+def dated_first_posts(listed: DataFrame) -> DataFrame:
+    """First posts of listed current posts, reduced to the columns the dated
+    report and the daily series need, with ``on_time``."""
+    return topic_first_posts(listed.select(*FIRST_POST_COLUMNS))
+
+
+def counted_units(listed: DataFrame, variant: str, firsts: DataFrame | None = None) -> DataFrame:
+    """The rows a report variant counts, one per counted unit.
+
+    ``firsts`` may pass precomputed :func:`dated_first_posts` of ``listed``.
+    """
     if variant == "dated":
-        needed = listed.select(*USER_KEY, "post_ts", "title", "body", "post_id", "date", "cutoff")
-        return topic_first_posts(needed).where("on_time").select(*USER_KEY)
+        firsts = dated_first_posts(listed) if firsts is None else firsts
+        return firsts.where("on_time").select(*USER_KEY)
     if variant == "single":
         return listed.select(*USER_KEY).distinct()
     if variant == "all":
@@ -87,13 +101,15 @@ def report_order(df: DataFrame) -> DataFrame:
     )
 
 
-def roster_report(listed: DataFrame, roster_responses: DataFrame, variant: str) -> DataFrame:
+def roster_report(
+    listed: DataFrame, roster_responses: DataFrame, variant: str, firsts: DataFrame | None = None
+) -> DataFrame:
     """Per named roster row, its login's count under one variant.
 
     One row per distinct (fullname, username, email, userid, total_count),
     in print order.
     """
-    activity = login_activity(counted_units(listed, variant))
+    activity = login_activity(counted_units(listed, variant, firsts))
     joined = named_roster(roster_responses).join(activity, "username", "left")
     return report_order(joined.select(*REPORT_COLUMNS).distinct())
 
@@ -136,16 +152,15 @@ def participation(listed: DataFrame) -> DataFrame:
     ).select("username", "userid", "title", "body", "created_at", "date", "total_count")
 
 
-def daily_contributions(listed: DataFrame) -> DataFrame:
+def daily_contributions(listed: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """On-time first posts per calendar day, roster or not.
 
     Equal posts (same login, id, title, body and time) on two topics count
     once. Days without posts and undated posts are absent.
     """
-    needed = listed.select(*USER_KEY, "post_ts", "title", "body", "post_id", "created_at", "date", "cutoff")
+    firsts = dated_first_posts(listed) if firsts is None else firsts
     counted = (
-        topic_first_posts(needed)
-        .where("on_time")
+        firsts.where("on_time")
         .select("username", "userid", "title", "body", "created_at", "date")
         .distinct()
         .where(F.col("date").isNotNull())
@@ -194,11 +209,17 @@ def variants_compare(listed: DataFrame, roster_responses: DataFrame) -> DataFram
     )
 
 
-def report_run(listed: DataFrame, roster_responses: DataFrame) -> dict[str, DataFrame]:
-    """All reports of one reporting run, keyed by report name."""
-    out = {v: roster_report(listed, roster_responses, v) for v in VARIANTS}
+def report_run(
+    listed: DataFrame, roster_responses: DataFrame, firsts: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """All reports of one reporting run, keyed by report name.
+
+    Pass ``firsts`` (persisted :func:`dated_first_posts`) to compute first
+    posts once for the dated report and the daily series.
+    """
+    out = {v: roster_report(listed, roster_responses, v, firsts) for v in VARIANTS}
     out["unlisted"] = unlisted_report(listed, roster_responses)
-    out["daily"] = daily_contributions(listed)
+    out["daily"] = daily_contributions(listed, firsts)
     return out
 
 
