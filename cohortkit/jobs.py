@@ -583,3 +583,8 @@ def grader_balance(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     odd, even = submissions.graders(t.gradesheet)
     return submissions.grader_balance(t.gradesheet, submissions.rotation(t.listing, odd, even))
+
+
+def posts_per_week(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed topic and week: current posts and first-time posters."""
+    return audits.posts_per_week(_listed(spark, root, with_body=False))

@@ -267,6 +267,34 @@ def body_length_quantiles(listed: DataFrame) -> DataFrame:
     )
 
 
+def posts_per_week(listed: DataFrame) -> DataFrame:
+    """Per listed topic and week (Monday start): dated current posts, logins
+    posting there for the first time that week, and whether the week starts
+    after the topic's cutoff. Undated posts are left out."""
+    dated = listed.where(F.col("date").isNotNull()).select(
+        "topic", "username", "cutoff", F.date_trunc("week", F.col("date")).cast("date").alias("week_start")
+    )
+    posts = dated.groupBy("topic", "week_start").agg(
+        F.count(F.lit(1)).cast("bigint").alias("posts"), F.max("cutoff").alias("cutoff")
+    )
+    first_weeks = (
+        dated.where(F.col("username").isNotNull())
+        .groupBy("topic", "username")
+        .agg(F.min("week_start").alias("week_start"))
+        .groupBy("topic", "week_start")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("new_posters"))
+    )
+    out = posts.join(first_weeks, ["topic", "week_start"], "left")
+    return out.select(
+        "topic",
+        "week_start",
+        "posts",
+        F.coalesce("new_posters", F.lit(0)).cast("bigint").alias("new_posters"),
+        "cutoff",
+        F.coalesce(F.col("week_start") > F.col("cutoff"), F.lit(False)).alias("after_cutoff"),
+    )
+
+
 __all__ = [
     "body_length_quantiles",
     "chronological",
@@ -277,6 +305,7 @@ __all__ = [
     "late_post_audit",
     "login_candidates",
     "missing_posts",
+    "posts_per_week",
     "on_time",
     "renamed_logins",
     "roster_coverage",

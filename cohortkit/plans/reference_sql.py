@@ -555,7 +555,22 @@ SELECT r.ta AS grader, CAST(count(*) AS BIGINT) AS rows,
 FROM gradesheet_rows r WHERE r.ta IS NOT NULL GROUP BY r.ta
 """
 
+POSTS_PER_WEEK = _with(CURRENT_POSTS, LISTED) + """,
+wk AS (SELECT topic, username, cutoff, CAST(date_trunc('week', date) AS DATE) AS week_start
+       FROM listed WHERE date IS NOT NULL),
+p AS (SELECT topic, week_start, CAST(count(*) AS BIGINT) AS posts, max(cutoff) AS cutoff
+      FROM wk GROUP BY topic, week_start),
+n AS (SELECT topic, week_start, CAST(count(*) AS BIGINT) AS new_posters FROM (
+        SELECT topic, username, min(week_start) AS week_start FROM wk
+        WHERE username IS NOT NULL GROUP BY topic, username)
+      GROUP BY topic, week_start)
+SELECT p.topic, p.week_start, p.posts, CAST(coalesce(n.new_posters, 0) AS BIGINT) AS new_posters,
+       p.cutoff, coalesce(p.week_start > p.cutoff, false) AS after_cutoff
+FROM p LEFT JOIN n ON p.topic = n.topic AND p.week_start = n.week_start
+"""
+
 QUERIES: dict[str, str] = {
+    "posts_per_week": POSTS_PER_WEEK,
     "handle_reconciliation": HANDLE_RECONCILIATION,
     "grader_balance": GRADER_BALANCE,
     "project_columns": PROJECT_COLUMNS,
