@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.config import shared_dir
 from cohortkit.operators.ordinal import positions
 from cohortkit.sources import fs
 
@@ -54,8 +55,14 @@ def read_report_csv(spark: SparkSession, path: str, schema: str, ordinal: str |
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
-    """Write a report as CSV and return it, computed once and kept in memory."""
-    kept = df.persist()
+    """Write a report as CSV and return it.
+
+    The report is computed once into the checkpoint folder (which keeps its
+    partitions and order), written from there, and returned from there, so no
+    memory stays pinned after the job.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.checkpoint(eager=True)
     write_report_csv(kept, path)
     return kept
 
