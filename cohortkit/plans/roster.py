@@ -1,4 +1,4 @@
-"""The roster survey: cleaning, handles and the latest answer per handle."""
+"""The roster survey: cleaning, handles with and without names, email keys."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import clean_field, trim_white
-from cohortkit.operators.dedup import latest_per_key
 
 
 def clean_roster(responses: DataFrame) -> DataFrame:
@@ -57,17 +56,6 @@ def complete_responses(responses: DataFrame) -> DataFrame:
     ).where(F.col("username").isNotNull() & F.col("fullname").isNotNull())
 
 
-def latest_answers(responses: DataFrame) -> DataFrame:
-    """One row per handle: the answer with the greatest submitted_at.
-
-    Ties on submitted_at go to the greater fullname, then email, nulls
-    lowest. The result is a pure function of the set of responses, so merging
-    batches in any order or more than once gives the same table.
-    """
-    cleaned = clean_roster(responses)
-    return latest_per_key(cleaned, ["username"], ["submitted_at", "fullname", "email"])
-
-
 def email_key(email_col: str = "email"):
     """Lower-cased, trimmed email used to link logins of one person."""
     return F.lower(trim_white(email_col))
