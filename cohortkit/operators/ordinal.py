@@ -4,7 +4,8 @@
 and over a partitioned window it moves a hot group into one task. Instead:
 
 1. range-partition and sort by (group, order): Spark samples the keys, so a
-   hot group is split across many tasks;
+   hot group is split across many tasks (the sampled key may be a short
+   prefix of the order, then each partition is sorted by the full order);
 2. tag each row with ``monotonically_increasing_id`` (partition id in the
    high bits, row index within the partition in the low bits) and write the
    tagged rows to the checkpoint folder, so the tags stay fixed even if an
@@ -33,14 +34,25 @@ def positions(
     order_by: Sequence[Column],
     partition_by: Sequence[str] = (),
     name: str = "pos",
+    range_by: Sequence[Column] | None = None,
 ) -> DataFrame:
     """Add ``name``: the row's 0-based position within its group.
 
     ``order_by`` should be a total order (end it with a unique key); rows
     that tie still get distinct positions, in an arbitrary order.
+
+    ``range_by``, a prefix of ``order_by`` made of short columns, is what the
+    range partitioner samples (the samples travel to the driver); each
+    partition is then sorted by the full order. Rows equal in the prefix share
+    a partition, so the global order is the same. Use it when the order ends
+    in long text.
     """
     groups = list(partition_by)
-    ordered = df.orderBy(*[F.col(g).asc_nulls_first() for g in groups], *order_by)
+    group_order = [F.col(g).asc_nulls_first() for g in groups]
+    if range_by is None:
+        ordered = df.orderBy(*group_order, *order_by)
+    else:
+        ordered = df.repartitionByRange(*group_order, *range_by).sortWithinPartitions(*group_order, *order_by)
     tagged = ordered.withColumn(_MID, F.monotonically_increasing_id())
     tagged = tagged.withColumn(_PART, F.shiftright(F.col(_MID), _LOW_BITS)).withColumn(
         _IDX, F.col(_MID).bitwiseAND(F.lit((1 << _LOW_BITS) - 1))

@@ -107,3 +107,15 @@ def test_approx_distinct_exact_when_small(spark):
     df = spark.createDataFrame(rows, "t string, u string")
     got = {r["t"]: r["n"] for r in df.groupBy("t").agg(approx_distinct("u").alias("n")).collect()}
     assert got == {"t": 97, "s": 2}
+
+
+def test_positions_sampling_a_short_prefix_keeps_the_full_order(spark):
+    rnd = random.Random(9)
+    # Made-up rows: many share the short prefix, the long text breaks ties.
+    rows = [(f"t{i % 2}", rnd.randint(0, 5), "x" * rnd.randint(0, 3000) + str(rnd.randint(0, 9)), i) for i in range(1500)]
+    df = spark.createDataFrame(rows, "g string, v int, text string, id int").repartition(5)
+    order = [F.col("v").asc(), F.col("text").asc(), F.col("id").asc()]
+    got = positions(df, order, ["g"], "pos", range_by=order[:1]).collect()
+    for g in ("t0", "t1"):
+        mine = sorted((r for r in got if r["g"] == g), key=lambda r: (r["v"], r["text"], r["id"]))
+        assert [r["pos"] for r in mine] == list(range(len(mine)))
