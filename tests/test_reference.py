@@ -12,7 +12,7 @@ from compare import diff, duck, rows_of_duck, rows_of_spark
 ALIASES = {"participation": "participation_pooled"}
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
 def test_matches_reference(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
