@@ -88,10 +88,12 @@ def progress(handle_lists: DataFrame, listing: DataFrame) -> DataFrame:
 def handle_reconciliation(handle_lists: DataFrame, gradesheet: DataFrame) -> DataFrame:
     """Listed handles that match a gradesheet handle only loosely.
 
-    Per assignment, a listed handle that equals no gradesheet handle exactly
-    is paired with every gradesheet row whose handle has the same loose key
-    (trimmed, leading ``@`` and URL path dropped, lower case), so the list
-    can be fixed before collecting.
+    Per assignment, each listed handle that equals no gradesheet handle
+    exactly but shares a loose key (trimmed, leading ``@`` and URL path
+    dropped, lower case) with some gradesheet rows gets one row: the
+    candidate sheet row (smallest sheet handle, then row_key) and the number
+    of candidate rows. The sheet side is reduced to one row per loose key
+    before the join, so a common key never multiplies rows.
     """
     from cohortkit.functions.text import loose_login
 
@@ -101,7 +103,18 @@ def handle_reconciliation(handle_lists: DataFrame, gradesheet: DataFrame) -> Dat
     )
     exact = sheet.select(F.col("sheet_handle").alias("handle")).distinct()
     unknown = listed.join(exact, "handle", "left_anti").withColumn("_key", loose_login("handle"))
-    keyed = sheet.withColumn("_skey", loose_login("sheet_handle"))
-    return unknown.join(keyed, unknown["_key"] == keyed["_skey"], "inner").select(
-        "assignment", "handle", "sheet_handle", "row_key"
+    by_key = (
+        sheet.withColumn("_key", loose_login("sheet_handle"))
+        .groupBy("_key")
+        .agg(
+            F.min(F.struct("sheet_handle", "row_key")).alias("_best"),
+            F.count(F.lit(1)).cast("bigint").alias("candidates"),
+        )
+    )
+    return unknown.join(by_key, "_key", "inner").select(
+        "assignment",
+        "handle",
+        F.col("_best.sheet_handle").alias("sheet_handle"),
+        F.col("_best.row_key").alias("row_key"),
+        "candidates",
     )

@@ -537,11 +537,15 @@ FROM gradesheet_rows
 """
 
 HANDLE_RECONCILIATION = _with(_SPLIT) + f""",
-sheet AS (SELECT row_key, github_handle AS sheet_handle FROM gradesheet_rows WHERE github_handle IS NOT NULL)
-SELECT DISTINCT h.assignment, h.handle, s.sheet_handle, s.row_key
-FROM (SELECT DISTINCT assignment, handle FROM tok) h
-JOIN sheet s ON {_norm('h.handle')} = {_norm('s.sheet_handle')}
-WHERE h.handle NOT IN (SELECT sheet_handle FROM sheet)
+sheet AS (SELECT row_key, github_handle AS sheet_handle FROM gradesheet_rows WHERE github_handle IS NOT NULL),
+ranked AS (
+  SELECT h.assignment, h.handle, s.sheet_handle, s.row_key,
+         row_number() OVER (PARTITION BY h.assignment, h.handle ORDER BY s.sheet_handle, s.row_key) AS rn,
+         count(*) OVER (PARTITION BY h.assignment, h.handle) AS candidates
+  FROM (SELECT DISTINCT assignment, handle FROM tok) h
+  JOIN sheet s ON {_norm('h.handle')} = {_norm('s.sheet_handle')}
+  WHERE h.handle NOT IN (SELECT sheet_handle FROM sheet))
+SELECT assignment, handle, sheet_handle, row_key, CAST(candidates AS BIGINT) AS candidates FROM ranked WHERE rn = 1
 """
 
 GRADER_BALANCE = _with(_GRADERS) + """,
