@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortkit.config import shared_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``edges(src, dst)`` of string node ids -> ``(node, component)``.
 
     The component id is the smallest node id of the component.
@@ -36,6 +36,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .agg(F.least(F.col("src"), F.min("dst")).alias("label"))
         .checkpoint(eager=True)
     )
+    # A label moves at least one hop per round, so nodes + 1 rounds suffice.
+    max_rounds = labels.count() + 1
     for _ in range(max_rounds):
         spread = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label")

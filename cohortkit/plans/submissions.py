@@ -154,7 +154,7 @@ def _replay_status(plan: DataFrame, entries: DataFrame) -> DataFrame:
     return rows.select("assignment", "row_key", "handle", "label", status.alias("status"))
 
 
-def rename_plans(work: DataFrame, listing: DataFrame, max_rounds: int = 50) -> DataFrame:
+def rename_plans(work: DataFrame, listing: DataFrame) -> DataFrame:
     """Status of each worklist row's move from handle to label, per assignment.
 
     Rows are taken in row_key order against the assignment's entries (files
@@ -173,6 +173,8 @@ def rename_plans(work: DataFrame, listing: DataFrame, max_rounds: int = 50) -> D
     spark = work.sparkSession
     shared_dir(spark)
     plan = _one_pass_status(work, entries).checkpoint(eager=True)
+    # Each round settles at least one more row, so rows + 1 rounds suffice.
+    max_rounds = plan.count() + 1
     for _ in range(max_rounds):
         nxt = _replay_status(plan, entries).checkpoint(eager=True)
         changed = (
