@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortkit import jobs
-from cohortkit.plans import reference_sql
+from cohortkit.plans import participation, reference_sql
 
 ALIASES = {"participation": "participation_pooled"}
 NAMES = sorted(reference_sql.QUERIES) + [
@@ -29,3 +29,47 @@ def test_plan_shape(spark, data_dir, name):
             # Only the per-partition offset table of gap-free numbering (one
             # row per partition) may be gathered into one task.
             assert "HashAggregate(keys=[_ck_part" in below, below
+
+
+def _single_report(spark, root):
+    t = jobs.Tables(spark, root)
+    listed = participation.listed_posts(t.posts, t.topics, participation.VARIANT_NEEDS_BODY["single"])
+    return participation.roster_report(listed, t.roster, "single")
+
+
+def _unlisted_report(spark, root):
+    t = jobs.Tables(spark, root)
+    listed = participation.listed_posts(t.posts, t.topics, participation.VARIANT_NEEDS_BODY["single"])
+    return participation.unlisted_report(listed, t.roster)
+
+
+COUNTING = {
+    "single report": _single_report,
+    "unlisted report": _unlisted_report,
+    **{
+        name: getattr(jobs, name)
+        for name in [
+            "join_full_roster",
+            "join_anti_roster",
+            "count_over_user",
+            "count_over_date",
+            "top_posters",
+            "renamed_logins",
+            "filter_cutoff",
+            "posts_per_week",
+        ]
+    },
+}
+
+
+@pytest.mark.parametrize("name", sorted(COUNTING))
+def test_counting_jobs_do_not_read_bodies(spark, data_dir, name):
+    df = COUNTING[name](spark, f"{data_dir}/sf0.001")
+    scans = [
+        line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
+        if "FileScan" in line and "discussion_posts" in line
+    ]
+    assert scans
+    for line in scans:
+        read_schema = line[line.index("ReadSchema:"):]
+        assert "body:" not in read_schema, read_schema
