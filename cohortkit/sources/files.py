@@ -136,9 +136,17 @@ def read_inventory(spark: SparkSession, stores: DataFrame) -> DataFrame:
                             info.base_name,
                             is_dir,
                             None if is_dir else info.size,
-                            None if info.mtime is None else pd.Timestamp(info.mtime).tz_convert(None),
+                            _wall_clock(pd, info.mtime),
                         )
                     )
             yield pd.DataFrame(rows, columns=["assignment", "name", "is_dir", "size_bytes", "modified_at"])
 
     return stores.select("assignment", "path").mapInPandas(list_stores, schema)
+
+
+def _wall_clock(pd, mtime):
+    """A file time as UTC wall clock without zone (file systems differ)."""
+    if mtime is None:
+        return None
+    ts = pd.Timestamp(mtime)
+    return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
