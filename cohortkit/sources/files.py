@@ -120,10 +120,18 @@ def read_inventory(spark: SparkSession, stores: DataFrame) -> DataFrame:
     """
     schema = "assignment INT, name STRING, is_dir BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
 
+    # Self-contained: executors unpickle it without importing this package.
     def list_stores(batches):
         import pandas as pd
         from pyarrow import fs as pafs
 
+        def wall_clock(mtime):
+            # File time as UTC wall clock without zone; file systems differ.
+            if mtime is None:
+                return None
+            ts = pd.Timestamp(mtime)
+            return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
+
         for b in batches:
             rows = []
             for a, p in zip(b["assignment"], b["path"]):
@@ -136,17 +144,9 @@ def read_inventory(spark: SparkSession, stores: DataFrame) -> DataFrame:
                             info.base_name,
                             is_dir,
                             None if is_dir else info.size,
-                            _wall_clock(pd, info.mtime),
+                            wall_clock(info.mtime),
                         )
                     )
             yield pd.DataFrame(rows, columns=["assignment", "name", "is_dir", "size_bytes", "modified_at"])
 
     return stores.select("assignment", "path").mapInPandas(list_stores, schema)
-
-
-def _wall_clock(pd, mtime):
-    """A file time as UTC wall clock without zone (file systems differ)."""
-    if mtime is None:
-        return None
-    ts = pd.Timestamp(mtime)
-    return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
