@@ -71,17 +71,16 @@ def report_unlisted(spark: SparkSession, root: str) -> DataFrame:
 
 def participation_report_run(spark: SparkSession, root: str) -> DataFrame:
     """The reporting run: all reports and the daily series, each written to
-    its own folder; posts are read and resolved once and kept in memory."""
-    t = _t(spark, root)
-    listed = participation.listed_posts(t.posts, t.topics).persist()
-    firsts = participation.dated_first_posts(listed).persist()
-    try:
-        reports = participation.report_run(listed, t.roster, firsts)
-        base = config.output_dir(spark, "participation_report_run", root)
-        written = {name: sinks.write_report(df, f"{base}/{name}") for name, df in reports.items()}
-    finally:
-        firsts.unpersist()
-        listed.unpersist()
+    its own folder. Posts are resolved once (current versions on listed
+    topics, and their first posts) into the checkpoint folder, so the five
+    writes share that work and an executor loss does not redo it."""
+    t = _t(spark, root)
+    config.shared_dir(spark)
+    listed = participation.listed_posts(t.posts, t.topics).checkpoint(eager=True)
+    firsts = participation.dated_first_posts(listed).checkpoint(eager=True)
+    reports = participation.report_run(listed, t.roster, firsts)
+    base = config.output_dir(spark, "participation_report_run", root)
+    written = {name: sinks.write_report(df, f"{base}/{name}") for name, df in reports.items()}
     return participation.stacked_reports(written)
 
 
