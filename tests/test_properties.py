@@ -82,3 +82,20 @@ def test_post_time_and_date_match_python(spark, parts):
 
     got = [tuple(r) for r in _col(spark, values).select(post_time("c"), post_date("c")).collect()]
     assert got == [(parse_time(v), parse_date(v)) for v in values]
+
+
+@SETTINGS
+@given(
+    values=texts,
+    template=st.text(alphabet=st.sampled_from(list("NAME/x?=_")), max_size=20),
+    token=st.sampled_from(["NAME", "x", "/"]),
+)
+def test_fill_template_matches_python(spark, values, template, token):
+    from cohortkit.functions import fill_template
+    from pyspark.sql import functions as F
+
+    df = _col(spark, values)
+    got = [r[0] for r in df.select(fill_template(template, token, F.col("c"))).collect()]
+    assert got == [template.replace(token, v, 1) for v in values]
+    by_column = [r[0] for r in df.select(fill_template(F.lit(template), F.lit(token), F.col("c"))).collect()]
+    assert by_column == got
