@@ -99,3 +99,19 @@ def test_fill_template_matches_python(spark, values, template, token):
     assert got == [template.replace(token, v, 1) for v in values]
     by_column = [r[0] for r in df.select(fill_template(F.lit(template), F.lit(token), F.col("c"))).collect()]
     assert by_column == got
+
+
+@SETTINGS
+@given(sizes=st.lists(st.integers(0, 140), min_size=1, max_size=6), salt=st.integers(0, 10**6))
+def test_distinct_estimate_exact_when_small(spark, sizes, salt):
+    from cohortkit.operators import approx_distinct
+
+    rows = [(g, f"user{salt}-{i}") for g, n in enumerate(sizes) for i in range(n) for _ in range(2)]
+    if not rows:
+        return
+    df = spark.createDataFrame(rows, "g int, u string")
+    got = {r["g"]: r["n"] for r in df.groupBy("g").agg(approx_distinct("u").alias("n")).collect()}
+    for g, n in enumerate(sizes):
+        if n == 0:
+            continue
+        assert got[g] == n if n < 100 else abs(got[g] - n) <= 0.05 * n
