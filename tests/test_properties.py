@@ -115,3 +115,21 @@ def test_distinct_estimate_exact_when_small(spark, sizes, salt):
         if n == 0:
             continue
         assert got[g] == n if n < 100 else abs(got[g] - n) <= 0.05 * n
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5)), min_size=1, max_size=60),
+    parts=st.integers(1, 7),
+)
+def test_positions_match_a_sort(spark, rows, parts):
+    from pyspark.sql import functions as F
+
+    from cohortkit.operators import positions
+
+    data = [(g, v, i) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g int, v int, id int").repartition(parts)
+    got = {r["id"]: r["pos"] for r in positions(df, [F.col("v"), F.col("id")], ["g"]).collect()}
+    for g in {g for g, _, _ in data}:
+        ordered = sorted((v, i) for gg, v, i in data if gg == g)
+        assert [got[i] for _, i in ordered] == list(range(len(ordered)))
