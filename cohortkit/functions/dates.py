@@ -26,7 +26,7 @@ def utc_time(text: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ssZ`` with a real date and time, else null."""
     c = F.col(text) if isinstance(text, str) else text
     return F.when(
-        c.rlike(UTC_TIME_SHAPE),
+        c.rlike(UTC_TIME_SHAPE) & (F.substring(c, 1, 4) != "0000"),
         F.try_make_timestamp_ntz(
             _int_at(c, 1, 4),
             _int_at(c, 6, 2),
@@ -51,7 +51,7 @@ def post_date(created_at: Column | str = "created_at") -> Column:
     """
     c = F.col(created_at) if isinstance(created_at, str) else created_at
     head = F.substring(c, 1, 10)
-    return F.when(head.rlike(DATE_SHAPE), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(DATE_SHAPE) & (F.substring(head, 1, 4) != "0000"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def slot_date(text: Column | str = "slot_date") -> Column:

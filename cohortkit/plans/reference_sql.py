@@ -24,9 +24,9 @@ CURRENT_POSTS = f"""
 cur AS (
   SELECT post_id, topic, "user".login AS username, "user".id AS userid,
          title, body, created_at, updated_at, fetched_at,
-         CASE WHEN regexp_full_match(created_at, '{_TS_SHAPE}')
+         CASE WHEN regexp_full_match(created_at, '{_TS_SHAPE}') AND left(created_at, 4) <> '0000'
               THEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') END AS post_ts,
-         CASE WHEN regexp_full_match(left(created_at, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         CASE WHEN regexp_full_match(left(created_at, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND left(created_at, 4) <> '0000'
               THEN CAST(try_strptime(left(created_at, 10), '%Y-%m-%d') AS DATE) END AS date
   FROM (
     SELECT *, row_number() OVER (
@@ -227,9 +227,9 @@ SELECT post_id, topic, date, cutoff FROM listed WHERE {ON_TIME}
 
 POST_DATE = f"""
 SELECT post_id, created_at,
-  CASE WHEN regexp_full_match(left(created_at, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  CASE WHEN regexp_full_match(left(created_at, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND left(created_at, 4) <> '0000'
        THEN CAST(try_strptime(left(created_at, 10), '%Y-%m-%d') AS DATE) END AS date,
-  CASE WHEN regexp_full_match(created_at, '{_TS_SHAPE}')
+  CASE WHEN regexp_full_match(created_at, '{_TS_SHAPE}') AND left(created_at, 4) <> '0000'
        THEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') END AS created_ts
 FROM discussion_posts
 """
@@ -516,9 +516,9 @@ FROM (
       body DESC NULLS LAST, c_ts DESC) AS rn
   FROM (
     SELECT *,
-      CASE WHEN regexp_full_match(created_at, '{_TS_SHAPE}')
+      CASE WHEN regexp_full_match(created_at, '{_TS_SHAPE}') AND left(created_at, 4) <> '0000'
            THEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') END AS c_ts,
-      CASE WHEN regexp_full_match(updated_at, '{_TS_SHAPE}')
+      CASE WHEN regexp_full_match(updated_at, '{_TS_SHAPE}') AND left(updated_at, 4) <> '0000'
            THEN try_strptime(updated_at, '%Y-%m-%dT%H:%M:%SZ') END AS u_ts
     FROM discussion_posts)
   WHERE c_ts IS NOT NULL AND u_ts IS NOT NULL)
