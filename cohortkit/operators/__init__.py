@@ -6,6 +6,7 @@ from cohortkit.operators.dedup import first_per_key, latest_per_key
 from cohortkit.operators.ordinal import positions
 from cohortkit.operators.shuffle import deal, seeded_key, seeded_order
 from cohortkit.operators.sketches import approx_distinct, approx_quantiles
+from cohortkit.operators.store import stored
 
 __all__ = [
     "approx_distinct",
@@ -20,4 +21,5 @@ __all__ = [
     "rename",
     "seeded_key",
     "seeded_order",
+    "stored",
 ]

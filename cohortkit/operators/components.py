@@ -1,13 +1,13 @@
-"""Connected components of an edge list, by min-label propagation with
-pointer jumping.
+"""Connected components of an edge list, by hooking roots and jumping pointers.
 
-Each round every node takes the smallest label among itself and its
-neighbours, then the label of its label (labels are node ids of the same
-component), which halves the remaining distance along long chains, so the
-number of rounds grows with the logarithm of the component diameter rather
-than the diameter itself. It stops when no label changes. Every round is two
-joins and a grouped minimum (partially aggregated), and the labels are written
-to the checkpoint folder each round so the plan does not grow with the rounds.
+Every node carries a label, the smallest node id that it knows of in its
+component. In each round it takes the smallest label among its neighbours and
+hands that label on to the node that its own old label names, so that whole
+trees move at once; then every label is replaced by its label's label. A chain
+therefore settles in a number of rounds that grows with the logarithm of its
+length. A round is joins and grouped minimums, which Spark pre-aggregates, so
+a node with very many neighbours sends one row per task. Labels are written
+to the shared folder each round; the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -15,50 +15,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.config import shared_dir
+from cohortkit.operators.store import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``edges(src, dst)`` of string node ids -> ``(node, component)``.
+    """``edges(src, dst)`` of node ids of any orderable type -> ``(node, component)``.
 
-    The component id is the smallest node id of the component.
+    The component id is the smallest node id of the component. Edges with a
+    null end are ignored; a self-loop makes a component of one node.
     """
-    shared_dir(edges.sparkSession)
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-        .distinct()
-        .checkpoint(eager=True)
+    known = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    both = stored(
+        known.unionByName(known.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(),
+        "component-edges",
     )
-    labels = (
-        both.groupBy(F.col("src").alias("node"))
-        .agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-        .checkpoint(eager=True)
+    labels = stored(
+        both.groupBy(F.col("src").alias("node")).agg(F.least(F.col("node"), F.min("dst")).alias("label")),
+        "component-labels",
     )
-    # A label moves at least one hop per round, so nodes + 1 rounds suffice.
-    max_rounds = labels.count() + 1
-    for _ in range(max_rounds):
-        spread = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label")
+    while True:
+        low = (
+            both.join(labels, F.col("dst") == F.col("node"))
+            .groupBy("src")
+            .agg(F.min("label").alias("low"))
         )
-        spread_min = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        hop = spread_min.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
-        new = (
-            spread_min.join(hop, spread_min["label"] == hop["_via"], "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
+        seen = labels.join(low, F.col("node") == F.col("src"))
+        offers = seen.select(
+            F.explode(
+                F.array(
+                    F.struct("node", F.least("label", "low").alias("label"), F.col("label").alias("old")),
+                    F.struct(F.col("label").alias("node"), F.col("low").alias("label"), F.lit(None).cast(labels.schema["label"].dataType).alias("old")),
+                )
+            ).alias("offer")
+        ).select("offer.*")
+        hooked = offers.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        jump = hooked.select(F.col("node").alias("via"), F.col("label").alias("further"))
+        moved = stored(
+            hooked.join(jump, F.col("label") == F.col("via")).select("node", F.least("label", "further").alias("label"), "old"),
+            "component-labels",
         )
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        labels = moved.select("node", "label")
+        if moved.where(F.col("label") != F.col("old")).isEmpty():
+            return labels.withColumnRenamed("label", "component")

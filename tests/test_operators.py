@@ -119,3 +119,16 @@ def test_positions_sampling_a_short_prefix_keeps_the_full_order(spark):
     for g in ("t0", "t1"):
         mine = sorted((r for r in got if r["g"] == g), key=lambda r: (r["v"], r["text"], r["id"]))
         assert [r["pos"] for r in mine] == list(range(len(mine)))
+
+
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    from cohortkit.operators import components
+
+    rounds = []
+    write = components.stored
+    monkeypatch.setattr(components, "stored", lambda df, name: rounds.append(name) or write(df, name))
+    nodes = [0, *range(2, 1024), 1]  # the two smallest ids at opposite ends
+    edges = spark.createDataFrame(list(zip(nodes, nodes[1:])), "src long, dst long")
+    got = connected_components(edges)
+    assert got.where("component != 0").isEmpty() and got.count() == 1024
+    assert len(rounds) - 2 <= 20
