@@ -15,132 +15,143 @@ token files are usually stored.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-# Characters of the longest text, or piece of one, that is encoded in one go.
-PIECE_CHARS = 1 << 15
-# Characters of the first window on each side of a seam; it covers any special token.
-SEAM_CHARS = 64
+# How byte-level vocabularies split a text into words, and their one special token.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL_TOKEN = "<|endoftext|>"
+
+# Bytes of the longest text, or piece of one, that is encoded in one go.
+PIECE_BYTES = 1 << 15
+# Bytes of the first window on each side of a seam; it covers the special token.
+SEAM_BYTES = 64
 # Tokens in which a window must agree with each side.
 AGREEING_TOKENS = 4
 
 
-class Encoded(NamedTuple):
-    """A stretch of text from character ``start``: token ids and each token's first and last + 1 character."""
+class Codec:
+    """Encodes and decodes with a rank file: lines of a token in base 64 and its id."""
+
+    def __init__(self, rank_file: bytes) -> None:
+        ranks = {base64.b64decode(token): int(number) for token, number in map(bytes.split, rank_file.splitlines())}
+        special = len(ranks)
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL_TOKEN: special})
+        self.lengths = np.zeros(special + 1, np.int64)
+        self.lengths[list(ranks.values())] = [len(token) for token in ranks]
+        self.lengths[special] = len(SPECIAL_TOKEN)
 
-    ids: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
+    def encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
 
+    def decode(self, ids: np.ndarray) -> str:
+        return self.encoding.decode(ids.tolist())
 
-def encode_stretch(tokenizer: Tokenizer, text: str, start: int, end: int) -> Encoded:
-    got = tokenizer.encode(text[start:end], add_special_tokens=False)
-    offsets = np.array(got.offsets, np.int64).reshape(-1, 2) + start
-    return Encoded(np.array(got.ids, np.uint32), offsets[:, 0], offsets[:, 1])
+    def boundaries(self, ids: np.ndarray, start: int) -> np.ndarray:
+        """First byte of each token, and the end of the last."""
+        return start + np.concatenate(([0], np.cumsum(self.lengths[ids])))
 
 
-def _clean(side: Encoded) -> np.ndarray:
-    """Tokens that begin where the one before ends; others begin inside a character."""
-    return np.concatenate(([True], side.starts[1:] >= side.ends[:-1])) if side.ids.size else np.zeros(0, bool)
+def join_encoded(codec: Codec, text: bytes, left: np.ndarray, right: np.ndarray, start: int, seam: int, end: int) -> np.ndarray:
+    """The ids of ``text[start:end]`` from those of its parts before and after ``seam``."""
 
+    def begins_character(at: int) -> bool:
+        return at == end or text[at] & 0xC0 != 0x80
 
-def join_encoded(tokenizer: Tokenizer, text: str, left: Encoded, right: Encoded, seam: int, start: int, end: int) -> Encoded:
-    """The encoding of ``text[start:end]`` from those of its parts before and after ``seam``."""
-    reach, left_clean, right_clean = SEAM_CHARS, _clean(left), _clean(right)
+    starts, stops = codec.boundaries(left, start), codec.boundaries(right, seam)
+    reach, n = SEAM_BYTES, AGREEING_TOKENS
     while True:
-        begins = np.flatnonzero(left_clean & (left.starts <= seam - reach))
-        finishes = np.flatnonzero(right_clean & (right.starts >= seam + reach))
-        i = int(begins[-1]) if begins.size else 0
-        j = int(finishes[0]) if finishes.size else right.ids.size
-        a = int(left.starts[i]) if begins.size else start
-        b = int(right.starts[j]) if finishes.size else end
-        window = encode_stretch(tokenizer, text, a, b)
-        n = AGREEING_TOKENS
-        agrees_left = a == start or np.array_equal(window.ids[:n], left.ids[i : i + n])
-        agrees_right = b == end or (j >= n and np.array_equal(window.ids[-n:], right.ids[j - n : j]))
+        i = max(0, int(np.searchsorted(starts, seam - reach, "right")) - 1)
+        while not begins_character(starts[i]):
+            i -= 1
+        j = min(len(right), int(np.searchsorted(stops, seam + reach)))
+        while not begins_character(stops[j]):
+            j += 1
+        window = codec.encode(text[starts[i] : stops[j]].decode())
+        agrees_left = i == 0 or np.array_equal(window[:n], left[i : i + n])
+        agrees_right = j == len(right) or (j >= n and np.array_equal(window[-n:], right[j - n : j]))
         if agrees_left and agrees_right:
-            return Encoded(*(np.concatenate((x[:i], w, y[j:])) for x, w, y in zip(left, window, right)))
+            return np.concatenate((left[:i], window, right[j:]))
         reach *= 2
 
 
-def pieces(start: int, end: int) -> list[tuple[int, int]]:
-    """Halves of halves, until none is longer than ``PIECE_CHARS``."""
-    if end - start <= PIECE_CHARS:
+def middle(text: bytes, start: int, end: int) -> int:
+    """About half way from ``start`` to ``end``, where a character begins."""
+    at = (start + end) // 2
+    while text[at] & 0xC0 == 0x80:
+        at -= 1
+    return at
+
+
+def pieces(text: bytes, start: int, end: int) -> list[tuple[int, int]]:
+    """Halves of halves, until none is longer than ``PIECE_BYTES``."""
+    if end - start <= PIECE_BYTES:
         return [(start, end)]
-    middle = (start + end) // 2
-    return pieces(start, middle) + pieces(middle, end)
+    at = middle(text, start, end)
+    return pieces(text, start, at) + pieces(text, at, end)
 
 
-def join_tree(tokenizer: Tokenizer, text: str, encoded: dict[int, Encoded], start: int, end: int) -> Encoded:
-    """Join the encoded pieces of ``text[start:end]``, which ``encoded`` holds by first character."""
-    if end - start <= PIECE_CHARS:
+def join_tree(codec: Codec, text: bytes, encoded: dict[int, np.ndarray], start: int, end: int) -> np.ndarray:
+    """Join the ids of the pieces of ``text[start:end]``, which ``encoded`` holds by first byte."""
+    if end - start <= PIECE_BYTES:
         return encoded[start]
-    middle = (start + end) // 2
-    left, right = (join_tree(tokenizer, text, encoded, a, b) for a, b in ((start, middle), (middle, end)))
-    return join_encoded(tokenizer, text, left, right, middle, start, end)
+    at = middle(text, start, end)
+    left, right = join_tree(codec, text, encoded, start, at), join_tree(codec, text, encoded, at, end)
+    return join_encoded(codec, text, left, right, start, at, end)
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` with the packed ids of its ``text`` column in a binary column ``into``.
 
-    Strings of special tokens in a text become those tokens; none is added. Null
+    The special token's string in a text becomes that token; none is added. Null
     and empty texts have empty ids. Equal long texts are encoded once. A column
     already named ``into`` is replaced.
     """
-    spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text())
-
-    def loaded() -> Tokenizer:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    ranks = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
     @F.pandas_udf("binary")
     def short_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = loaded()
+        codec = Codec(ranks.value)
         for texts in batches:
-            yield pd.Series([np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts], dtype=object)
+            yield pd.Series([codec.encode(t or "").tobytes() for t in texts], dtype=object)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for digest, whole in zip(batch["digest"], batch["whole"]):
-                for a, b in pieces(0, len(whole)):
-                    yield pd.DataFrame({"digest": [digest], "start": [a], "piece": [whole[a:b]]})
+            for digest, whole in zip(batch["digest"], map(str.encode, batch["whole"])):
+                for a, b in pieces(whole, 0, len(whole)):
+                    yield pd.DataFrame({"digest": [digest], "start": [a], "piece": [whole[a:b].decode()]})
 
     def encode_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = loaded()
+        codec = Codec(ranks.value)
         for batch in batches:
-            rows = [encode_stretch(tokenizer, p, 0, len(p)) for p in batch["piece"]]
-            for k, field in enumerate(Encoded._fields):
-                batch[field] = [r[k].astype("<u4").tobytes() for r in rows]
-            yield batch
-
-    def join_pieces(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("start")
-        text = "".join(group["piece"])
-        encoded = {
-            a: Encoded(np.frombuffer(i, "<u4"), np.frombuffer(s, "<u4") + np.int64(a), np.frombuffer(e, "<u4") + np.int64(a))
-            for a, i, s, e in zip(group["start"], group["ids"], group["starts"], group["ends"])
-        }
-        whole = join_tree(loaded(), text, encoded, 0, len(text))
-        return pd.DataFrame({"digest": [group["digest"].iloc[0]], "long_ids": [whole.ids.astype("<u4").tobytes()]})
-
-    is_long = F.coalesce(F.char_length(text), F.lit(0)) > PIECE_CHARS
+            yield batch.assign(ids=[codec.encode(p).tobytes() for p in batch["piece"]])
+
+    def join_pieces(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = Codec(ranks.value)
+        for batch in groups:
+            joined = []
+            for rows in batch["pieces"]:
+                rows = sorted(rows, key=lambda r: r["start"])
+                text = "".join(r["piece"] for r in rows).encode()
+                encoded = {r["start"]: np.frombuffer(r["ids"], "<u4") for r in rows}
+                joined.append(join_tree(codec, text, encoded, 0, len(text)).astype("<u4").tobytes())
+            yield pd.DataFrame({"digest": batch["digest"], "long_ids": joined})
+
+    is_long = F.coalesce(F.octet_length(text), F.lit(0)) > PIECE_BYTES
     whole = docs.where(is_long).select(F.sha2(text, 256).alias("digest"), F.col(text).alias("whole")).dropDuplicates(["digest"])
     cut_up = whole.mapInPandas(cut, "digest string, start long, piece string").repartition("digest", "start")
     joined = (
-        cut_up.mapInPandas(encode_pieces, "digest string, start long, piece string, ids binary, starts binary, ends binary")
+        cut_up.mapInPandas(encode_pieces, "digest string, start long, piece string, ids binary")
         .groupBy("digest")
-        .applyInPandas(join_pieces, "digest string, long_ids binary")
+        .agg(F.collect_list(F.struct("start", "piece", "ids")).alias("pieces"))
+        .mapInPandas(join_pieces, "digest string, long_ids binary")
     )
     others = [c for c in docs.columns if c.lower() != into.lower()]
     long_docs = docs.where(is_long).select(F.struct(*others).alias("doc"), F.sha2(text, 256).alias("digest"))
@@ -148,18 +159,18 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str =
     return docs.where(~is_long).select(*others, short_ids(text).alias(into)).unionByName(encoded_long)
 
 
-def decode(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
+def decode(docs: DataFrame, rank_file: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """``docs`` with the text of its packed ``ids`` in a column ``into``, special tokens included.
 
     Null ids give an empty text. A column already named ``into`` is replaced.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
+    ranks = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
     @F.pandas_udf("string")
     def text_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = Tokenizer.from_str(definition.value)
+        codec = Codec(ranks.value)
         for packed in batches:
-            yield pd.Series([tokenizer.decode(np.frombuffer(p or b"", "<u4").tolist(), skip_special_tokens=False) for p in packed], dtype=object)
+            yield pd.Series([codec.decode(np.frombuffer(p or b"", "<u4")) for p in packed], dtype=object)
 
     return docs.withColumn(into, text_of(ids))
 

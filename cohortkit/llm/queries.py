@@ -20,9 +20,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def rank_file() -> str:
+    """The ranks of the byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +40,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text they decode to."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, tokenizer_file()).select("doc_id", "token_ids")
-    return bpe.decode(encoded, tokenizer_file()).select(
+    encoded = bpe.encode(docs, rank_file()).select("doc_id", "token_ids")
+    return bpe.decode(encoded, rank_file()).select(
         "doc_id", bpe.token_count("token_ids").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

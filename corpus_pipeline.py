@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.llm import bpe, decontaminate, line_dedup, quality, simhash
-from cohortkit.llm.queries import SIMHASH_DISTANCE, SIMHASH_WORDS, table, tokenizer_file
+from cohortkit.llm.queries import SIMHASH_DISTANCE, SIMHASH_WORDS, table, rank_file
 from cohortkit.operators import stored
 
 
@@ -37,7 +37,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add packed token ids and their number."""
-    return bpe.encode(docs, tokenizer_file()).withColumn("n_tokens", bpe.token_count("token_ids"))
+    return bpe.encode(docs, rank_file()).withColumn("n_tokens", bpe.token_count("token_ids"))
 
 
 STAGES = [
