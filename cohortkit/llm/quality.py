@@ -26,7 +26,7 @@ from cohortkit.llm.words import plain_words
 from cohortkit.operators import stored
 
 # Labelled documents that the decision list is learnt from, chosen by a hash of their ids.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 # A rule needs so many unwanted documents, and so large a share of unwanted ones.
 LEAST_SUPPORT = 3
 LEAST_PRECISION = 0.9
@@ -64,14 +64,12 @@ class DecisionList(NamedTuple):
         return next((x for feature, x in self.rules.items() if feature in present), self.otherwise)
 
 
-def learn(rows: list[np.ndarray], unwanted: np.ndarray) -> DecisionList:
-    """A decision list from each document's features and whether it is unwanted."""
-    if not rows:
-        return DecisionList({}, 0.0, 0.0)
-    known, column = np.unique(np.concatenate(rows), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+def learn(features: np.ndarray, sizes: np.ndarray, unwanted: np.ndarray) -> DecisionList:
+    """A decision list from the features of all documents, one after another, how many each has, and which are unwanted."""
+    known, column = np.unique(features, return_inverse=True)
+    row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     all_bad, all_good = unwanted.sum(), (~unwanted).sum()
-    left = np.ones(len(rows), bool)
+    left = np.ones(len(sizes), bool)
     ratio = lambda bad, good: float(np.log((bad + 0.5) / (all_bad + 1)) - np.log((good + 0.5) / (all_good + 1)))
     rules: dict[int, float] = {}
     while True:
@@ -104,8 +102,9 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
         .limit(training_rows)
     )
     texts = docs.select("doc_id", "text").join(stored(sample, "training-labels"), "doc_id")
-    rows = texts.select("doc_id", "unwanted", features_of("text").alias("features")).limit(training_rows).toPandas().sort_values("doc_id", kind="stable")
-    return learn([np.asarray(x, np.int64) for x in rows["features"]], rows["unwanted"].to_numpy(bool))
+    rows = texts.select("unwanted", features_of("text").alias("features")).limit(training_rows).toArrow().combine_chunks()
+    lists = rows["features"].combine_chunks()
+    return learn(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), rows["unwanted"].to_numpy().astype(bool))
 
 
 def _odds(p: Column) -> Column:
