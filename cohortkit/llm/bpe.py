@@ -107,20 +107,26 @@ def join_tree(codec: Codec, text: bytes, encoded: dict[int, np.ndarray], start:
     return join_encoded(codec, text, left, right, start, at, end)
 
 
-def encode(docs: DataFrame, rank_file: str, text: str = "text", into: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, text: str = "text", into: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the packed ids of its ``text`` column in a binary column ``into``.
 
-    The special token's string in a text becomes that token; none is added. Null
-    and empty texts have empty ids. Equal long texts are encoded once. A column
-    already named ``into`` is replaced.
+    With ``decoded``, a column of that name has the text that the ids decode to,
+    to check the round trip in the same pass. The special token's string in a
+    text becomes that token; none is added. Null and empty texts have empty ids.
+    Equal long texts are encoded once. Columns already named like the new ones
+    are replaced.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
-    @F.pandas_udf("binary")
-    def short_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def results(codec: Codec, ids: Iterator[np.ndarray]) -> pd.DataFrame:
+        rows = [(x.astype("<u4").tobytes(), codec.decode(x) if decoded else None) for x in ids]
+        return pd.DataFrame(rows, columns=["ids", "back"], dtype=object)
+
+    @F.pandas_udf("struct<ids:binary,back:string>")
+    def short_ids(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = Codec(ranks.value)
         for texts in batches:
-            yield pd.Series([codec.encode(t or "").tobytes() for t in texts], dtype=object)
+            yield results(codec, (codec.encode(t or "") for t in texts))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -133,30 +139,32 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", into: str = "tok
         for batch in batches:
             yield batch.assign(ids=[codec.encode(p).tobytes() for p in batch["piece"]])
 
-    def join_pieces(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(ranks.value)
-        for batch in groups:
-            joined = []
-            for rows in batch["pieces"]:
-                rows = sorted(rows, key=lambda r: r["start"])
-                text = "".join(r["piece"] for r in rows).encode()
-                encoded = {r["start"]: np.frombuffer(r["ids"], "<u4") for r in rows}
-                joined.append(join_tree(codec, text, encoded, 0, len(text)).astype("<u4").tobytes())
-            yield pd.DataFrame({"digest": batch["digest"], "long_ids": joined})
+
+        def joined(rows: list) -> np.ndarray:
+            rows = sorted(rows, key=lambda r: r["start"])
+            whole = "".join(r["piece"] for r in rows).encode()
+            return join_tree(codec, whole, {r["start"]: np.frombuffer(r["ids"], "<u4") for r in rows}, 0, len(whole))
+
+        for batch in batches:
+            yield results(codec, map(joined, batch["pieces"])).assign(digest=batch["digest"])
 
     is_long = F.coalesce(F.octet_length(text), F.lit(0)) > PIECE_BYTES
     whole = docs.where(is_long).select(F.sha2(text, 256).alias("digest"), F.col(text).alias("whole")).dropDuplicates(["digest"])
     cut_up = whole.mapInPandas(cut, "digest string, start long, piece string").repartition("digest", "start")
-    joined = (
+    joined_up = (
         cut_up.mapInPandas(encode_pieces, "digest string, start long, piece string, ids binary")
         .groupBy("digest")
         .agg(F.collect_list(F.struct("start", "piece", "ids")).alias("pieces"))
-        .mapInPandas(join_pieces, "digest string, long_ids binary")
+        .mapInPandas(join_pieces, "ids binary, back string, digest string")
+        .select("digest", F.struct("ids", "back").alias("encoded"))
     )
-    others = [c for c in docs.columns if c.lower() != into.lower()]
-    long_docs = docs.where(is_long).select(F.struct(*others).alias("doc"), F.sha2(text, 256).alias("digest"))
-    encoded_long = long_docs.join(joined, "digest").select("doc.*", F.col("long_ids").alias(into))
-    return docs.where(~is_long).select(*others, short_ids(text).alias(into)).unionByName(encoded_long)
+    names = [into, *([decoded] if decoded else [])]
+    row = F.struct(*[c for c in docs.columns if c.lower() not in [n.lower() for n in names]]).alias("row")
+    short = docs.where(~is_long).select(row, short_ids(text).alias("encoded"))
+    long = docs.where(is_long).select(row, F.sha2(text, 256).alias("digest")).join(joined_up, "digest").select("row", "encoded")
+    return short.unionByName(long).select("row.*", *[F.col(f"encoded.{x}").alias(n) for x, n in zip(("ids", "back"), names)])
 
 
 def decode(docs: DataFrame, rank_file: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:

@@ -40,8 +40,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text they decode to."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, rank_file()).select("doc_id", "token_ids")
-    return bpe.decode(encoded, rank_file()).select(
+    return bpe.encode(docs, rank_file(), decoded="decoded").select(
         "doc_id", bpe.token_count("token_ids").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
