@@ -28,7 +28,7 @@ WINDOWS_PER_PASS = 1_000_000
 # A document goes as a whole if at least one in so many of its words is hit.
 HIT_WORDS_LIMIT = 20
 
-FOUND_TYPE = "struct<n_words:long,spans:array<struct<first:long,last:long>>,items:array<string>>"
+FOUND_TYPE = "struct<n_words:long,spans:array<struct<first:long,last:long>>,items:array<string>,rest:string>"
 
 
 class Windows(NamedTuple):
@@ -80,12 +80,12 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, windows_per_pass: int = WINDOWS_PER_PASS) -> DataFrame:
-    """``docs`` with a column ``found``: number of words, hit spans of words and item ids.
+    """``docs`` with a column ``found``: number of words, hit spans, item ids and the rest of the text.
 
     A word is hit if it is in any occurrence of a window of ``benchmark(item_id,
     text)``: ``window_words`` consecutive words of an item, or all words of a
     shorter one. Spans are half-open word positions, merged and in order; items
-    are distinct, sorted as strings. Null and empty texts have no words. Items
+    are distinct, sorted as strings. The rest is null where nothing is hit. Null and empty texts have no words. Items
     without id count for hits only. A column already named ``found`` is replaced.
     """
 
@@ -121,8 +121,10 @@ def _scan(known):
                 for first, last, found in occurrences(words, windows):
                     hits.append((first, last))
                     names |= found
-                rows.append((len(words), [{"first": a, "last": b} for a, b in merged(hits)], sorted(names)))
-            yield pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+                hits = merged(hits)
+                rest = without_spans(text, hits) if hits else None
+                rows.append((len(words), [{"first": a, "last": b} for a, b in hits], sorted(names), rest))
+            yield pd.DataFrame(rows, columns=["n_words", "spans", "items", "rest"])
 
     return scan
 
@@ -148,11 +150,6 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without contaminated documents, and without the passages hit in the others."""
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([without_spans(t, [(s["first"], s["last"]) for s in hit]) if len(hit) else t for t, hit in zip(texts, spans)], dtype=object)
-
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
     found = find_overlaps(rows, benchmark, window_words).where(~is_contaminated())
-    return found.select(*[cut("text", "found.spans").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    return found.select(*[F.coalesce("found.rest", "text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
