@@ -13,9 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-text shape of a post time; seconds stop at 59 so that no leap
-# second rolls over into the next minute.
-UTC_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z$"
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# second rolls over into the next minute. ``\z`` is the very end of the text;
+# ``$`` would also match before a final newline.
+UTC_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z\z"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _int_at(c: Column, pos: int, length: int) -> Column:
@@ -58,5 +59,5 @@ def slot_date(text: Column | str = "slot_date") -> Column:
     """A slot date written ``MM-dd-yyyy``; null when it is not a real date."""
     c = F.col(text) if isinstance(text, str) else text
     return F.when(
-        c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(c, "MM-dd-yyyy")
+        c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"), F.try_to_date(c, "MM-dd-yyyy")
     )

@@ -136,12 +136,11 @@ def sort_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sink_report_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Write the single report as NA-null CSV twice and read it back with positions."""
+    """Write the single report as NA-null CSV and read it back with positions."""
     t = _t(spark, root)
     rep = participation.roster_report(_variant(spark, root, "single"), t.roster, "single")
     out = config.output_dir(spark, "sink_report_csv", root)
     sinks.write_report_csv(rep, out)
-    sinks.write_report_csv(rep, out)
     back = sinks.read_report_csv(spark, out, sinks.REPORT_CSV_SCHEMA, ordinal="pos")
     return back.select("pos", *participation.REPORT_COLUMNS)
 
@@ -355,12 +354,17 @@ def join_slots_reversed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_slots(spark: SparkSession, root: str) -> DataFrame:
-    """The seeded schedule; checks logged; one text file per course written."""
+    """The seeded schedule, with one text file per course.
+
+    Beside the schedule's own table, ``rejected`` lists every course that got
+    none, with the reason, and ``warned`` the courses with few members per slot.
+    """
     t = _t(spark, root)
-    sched, _, _ = allocation.check_and_schedule(t.members, t.slots)
+    sched, rejected, warned = allocation.check_and_schedule(t.members, t.slots)
     out = config.output_dir(spark, "assign_slots", root)
     sinks.write_schedule_text(sched, out)
-    sched.write.mode("overwrite").parquet(f"{out}/table")
+    for name, rows in (("table", sched), ("rejected", rejected), ("warned", warned)):
+        rows.write.mode("overwrite").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/table").select(*allocation.SCHEDULE_COLUMNS)
 
 
@@ -551,7 +555,7 @@ def project_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
     """Whole-row distinct of the flattened landed posts (nulls compare equal)."""
-    return posts.flatten_posts(_t(spark, root).posts).distinct()
+    return distinct_posts(spark, root)
 
 
 def derive_columns(spark: SparkSession, root: str) -> DataFrame:

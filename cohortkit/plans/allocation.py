@@ -10,7 +10,6 @@ the check uses the floor, so 20 members in 3 slots pass a limit of 6.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,6 @@ from cohortkit.functions.text import schedule_line
 from cohortkit.operators.ordinal import positions
 from cohortkit.operators.shuffle import deal, seeded_order
 
-log = logging.getLogger(__name__)
 
 SCHEDULE_COLUMNS = ["course", "slot_idx", "slot_date", "seat", "member_id", "name"]
 
@@ -144,19 +142,6 @@ def schedule_lines(sched: DataFrame) -> DataFrame:
 def check_and_schedule(
     members: DataFrame, slots: DataFrame, limit: int = SLOT_LIMIT, seed: int | None = SHUFFLE_SEED
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Schedule with its checks: (schedule, rejected courses, warned courses).
-
-    The checks are evaluated eagerly and logged: a lazy assertion column that
-    no one selects would be pruned and never fire.
-    """
+    """Schedule with its checks: (schedule, rejected courses with the reason, warned courses)."""
     load = slot_load(members, slots)
-    rejected = rejections(load, limit)
-    warned = warnings(load, limit)
-    n_rejected = rejected.count()
-    if n_rejected:
-        examples = ", ".join(f"{r['course']} ({r['reason']})" for r in rejected.limit(20).collect())
-        log.warning("%d courses rejected, e.g. %s", n_rejected, examples)
-    n_warned = warned.count()
-    if n_warned:
-        log.warning("%d courses have fewer than %d members per slot", n_warned, limit // 2)
-    return schedule(members, slots, limit, seed), rejected, warned
+    return schedule(members, slots, limit, seed), rejections(load, limit), warnings(load, limit)

@@ -46,29 +46,16 @@ def read_posts_json(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read survey CSV exports into username, fullname, email, submitted_at.
+def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Survey CSV exports as text columns under their own headers.
 
-    R conventions: every text field trimmed; empty or ``NA`` after trimming
-    is null. A missing expected header fails the read instead of silently
-    producing a null column.
+    Every file must have exactly the expected headers, in order: Spark compares
+    each file's header with the schema and fails the read where they differ.
     """
-    header = (
-        spark.read.option("header", "false")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .csv(path)
-        .limit(1)
-        .collect()
-    )
-    found = [v for v in header[0]] if header else []
-    missing = [h for h in ROSTER_HEADERS if h not in found]
-    if missing:
-        raise ValueError(f"roster export lacks the header(s) {missing}")
-    schema = ", ".join(f"`{h}` STRING" for h in found)
-    raw = (
-        spark.read.schema(schema)
+    return (
+        spark.read.schema(", ".join(f"`{h}` STRING" for h in ROSTER_HEADERS))
         .option("header", "true")
+        .option("enforceSchema", "false")
         .option("multiLine", "true")
         .option("escape", '"')
         .option("nullValue", "NA")
@@ -76,6 +63,15 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read survey CSV exports into username, fullname, email, submitted_at.
+
+    R conventions: every text field trimmed; empty or ``NA`` after trimming
+    is null. A file whose headers differ from the expected ones fails the read.
+    """
+    raw = read_survey_csv(spark, path)
     named = rename(raw, ROSTER_HEADERS)
     return named.select(
         clean_field("username").alias("username"),

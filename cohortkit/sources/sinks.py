@@ -72,12 +72,11 @@ def write_schedule_text(sched: DataFrame, root: str) -> None:
     member by slot then seat: ``MM-dd-yyyy : name`` (null names as None).
 
     Each course is written by one task (a schedule is bounded by the
-    capacity limit times its slots); files are then renamed into place,
-    replacing older ones.
+    capacity limit times its slots); files are then renamed. Whatever ``root``
+    held before is replaced, so courses without a schedule leave no old file.
     """
     from cohortkit.functions.text import schedule_line
 
-    staging = f"{root}/_staging"
     lines = sched.select(
         "course", "slot_idx", "seat", schedule_line("slot_date", "name").alias("value")
     )
@@ -87,18 +86,18 @@ def write_schedule_text(sched: DataFrame, root: str) -> None:
         .select("course", "value")
         .write.mode("overwrite")
         .partitionBy("course")
-        .text(staging)
+        .text(root)
     )
     spark = sched.sparkSession
-    for entry in fs.list_names(spark, staging):
+    for entry in fs.list_names(spark, root):
         if not entry.startswith("course="):
             continue
         course = _unescape(entry[len("course="):])
-        parts = [n for n in fs.list_names(spark, f"{staging}/{entry}") if n.startswith("part-")]
+        parts = [n for n in fs.list_names(spark, f"{root}/{entry}") if n.startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file for course {course}, got {len(parts)}")
-        fs.rename(spark, f"{staging}/{entry}/{parts[0]}", f"{root}/{course}_Presentations.txt")
-    fs.delete(spark, staging)
+        fs.rename(spark, f"{root}/{entry}/{parts[0]}", f"{root}/{course}_Presentations.txt")
+        fs.delete(spark, f"{root}/{entry}")
 
 
 def _unescape(value: str) -> str:

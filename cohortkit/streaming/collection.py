@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortkit.plans.collection import tokens
 from cohortkit.sources.tables import LISTING_SCHEMA
 
-FILES_PER_BATCH = 4
+# Landed files per micro-batch, so that a backlog takes few batches of bounded size.
+FILES_PER_BATCH = 1000
 
 
 def run_collection_status(

@@ -50,3 +50,11 @@ def test_schedule_text_round_trip(spark, data_dir):
     assert len(got) == len(sched)
     by_course = Counter(r["course"] for r in got)
     assert by_course == Counter(r["course"] for r in sched)
+
+
+def test_every_rejected_course_is_written_with_its_reason(spark):
+    members = spark.createDataFrame([(i, f"DEPT_{i:05d}", "Ann") for i in range(30)], "member_id bigint, course string, name string")
+    slots = spark.createDataFrame([], "course string, slot_idx int, slot_date string")
+    _, rejected, warned = allocation.check_and_schedule(members, slots)
+    assert {(r["course"], r["reason"]) for r in rejected.collect()} == {(f"DEPT_{i:05d}", "no slots") for i in range(30)}
+    assert warned.isEmpty()

@@ -103,3 +103,10 @@ def test_slot_date_and_line(spark):
         (None, None),
         (None, None),
     ]
+
+
+def test_a_time_followed_by_a_newline_is_malformed(spark):
+    from cohortkit.functions.dates import utc_time
+
+    got = spark.createDataFrame([("2018-01-12T03:00:00Z",), ("2018-01-12T03:00:00Z\n",)], "t string").select(utc_time("t")).collect()
+    assert got[0][0] is not None and got[1][0] is None

@@ -65,24 +65,48 @@ def test_posts_json_reader(spark):
     assert got[1]["user"] is None and got[1]["body"] is None
 
 
-def test_roster_csv_requires_headers(spark):
-    path = _fresh(spark, "roster")
-    spark.createDataFrame([("a", "b")], "x string, y string").write.option("header", "true").csv(path)
-    with pytest.raises(ValueError):
-        files.read_roster_csv(spark, path)
+def test_every_roster_csv_file_needs_the_headers(spark):
+    right = list(files.ROSTER_HEADERS)
+    row = [("ann", "Lee, Ann", "ann@example.edu", "2018-01-01T00:00:00")]  # made up
+    for wrong in (right[::-1], ["X", *right[1:]], right[:2]):
+        path = _fresh(spark, "roster")
+        spark.createDataFrame(row, right).write.mode("append").option("header", "true").csv(path)
+        assert files.read_roster_csv(spark, path).count() == 1
+        spark.createDataFrame([row[0][: len(wrong)]], wrong).write.mode("append").option("header", "true").csv(path)
+        with pytest.raises(Exception, match="header"):
+            files.read_roster_csv(spark, path).collect()
+
+
+def test_schedule_files_of_an_earlier_run_go(spark):
+    root = _fresh(spark, "schedules")
+    schema = "course string, slot_idx int, slot_date date, seat bigint, member_id bigint, name string"
+    rows = [(c, 0, dt.date(2020, 3, 17), 0, i, "Ann") for i, c in enumerate(("DEPT_00001", "DEPT_00002"))]
+    for written in (rows, rows[:1]):
+        sinks.write_schedule_text(spark.createDataFrame(written, schema), root)
+        assert {r["course"] for r in sinks.read_schedule_text(spark, root).collect()} == {r[0] for r in written}
+
+
+def test_invalid_rows_are_quarantined_once(spark, data_dir):
+    raw = jobs.Tables(spark, f"{data_dir}/odd").posts
+    invalid = ingest.quarantined(ingest.typed_versions(raw)).distinct().count()
+    assert invalid > 0
+    root = _fresh(spark, "again")
+    for batch in (0, 1):
+        assert ingest.merge_batch(spark, raw, root, batch)
+    assert spark.read.parquet(f"{root}/quarantine").count() == invalid
 
 
 def test_schedule_csv_reader(spark):
     root = _fresh(spark, "sched")
     os.makedirs(root, exist_ok=True)
     # Made-up published schedule: bare CR line ends, padded and missing names.
-    with open(f"{root}/SOSC_13100.csv", "wb") as f:
+    with open(f"{root}/DEPT_12345.csv", "wb") as f:
         f.write(b"Date,Name\r3/17/20, Ann Lee\r3/17/20,  Bo\r12/1/19, ")
     got = [tuple(r) for r in files.read_schedule_csv(spark, f"{root}/*.csv").collect()]
     assert got == [
-        ("SOSC_13100", dt.date(2020, 3, 17), "Ann Lee"),
-        ("SOSC_13100", dt.date(2020, 3, 17), " Bo"),
-        ("SOSC_13100", dt.date(2019, 12, 1), None),
+        ("DEPT_12345", dt.date(2020, 3, 17), "Ann Lee"),
+        ("DEPT_12345", dt.date(2020, 3, 17), " Bo"),
+        ("DEPT_12345", dt.date(2019, 12, 1), None),
     ]
 
 
@@ -97,7 +121,7 @@ def test_ingest_batches_in_any_order_equal_one_batch(spark, data_dir):
     merged = ingest.read_merged(spark, root).collect()
     assert sorted(map(tuple, merged)) == sorted(map(tuple, whole))
     quarantine = spark.read.parquet(f"{root}/quarantine")
-    assert quarantine.count() == raw.count() - ingest.valid_versions(ingest.typed_versions(raw)).count()
+    assert quarantine.count() == ingest.quarantined(ingest.typed_versions(raw)).distinct().count()
 
 
 def test_range_merge_rerun_of_a_committed_version_is_idempotent(spark):
