@@ -124,7 +124,7 @@ def _written(m: Column, number: Column, key: str) -> Column:
         .when(kind == "card", _refilled(m["text"], F.concat(padded, luhn_digit(padded))))
         .otherwise(_refilled(m["text"], F.concat(F.substr(m["digits"], F.lit(1), m["stays"]), padded)))
     )
-    return F.coalesce(new, m["text"])
+    return F.when((kind == "email") | number.isNotNull(), new).otherwise(m["text"])
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str = "n_pseudonyms") -> DataFrame:
