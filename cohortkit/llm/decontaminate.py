@@ -126,7 +126,7 @@ def _scan(known):
                 rows.append((len(words), [{"first": a, "last": b} for a, b in hits], sorted(names), rest))
             yield pd.DataFrame(rows, columns=["n_words", "spans", "items", "rest"])
 
-    return scan
+    return scan.asNondeterministic()  # so that a filter on the result doesn't scan again
 
 
 def hit_words(found: str = "found") -> Column:
