@@ -51,15 +51,19 @@ def submission_url(base: str | Column, handle: Column | str, fork: Column | str)
     return F.concat(b, F.lit("/"), _col(handle), F.lit("/"), _col(fork))
 
 
+def label_name(name: Column | str) -> Column:
+    """A name as labels have it: lower-cased, each space (U+0020) made ``_``."""
+    return F.translate(F.lower(_col(name)), " ", "_")
+
+
 def folder_label(idx: Column | str, name: Column | str) -> Column:
     """``<idx+1>__<name>``: name lower-cased, each space made ``_``.
 
     Only U+0020 is replaced; other white space, punctuation and accents stay.
     A null name gives a null label.
     """
-    n = _col(name)
     number = (_col(idx) + F.lit(1)).cast("bigint").cast("string")
-    return F.concat(number, F.lit("__"), F.translate(F.lower(n), " ", "_"))
+    return F.concat(number, F.lit("__"), label_name(name))
 
 
 def grader_for(assignment: Column | str, odd: Column | str | None, even: Column | str | None) -> Column:

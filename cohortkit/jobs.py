@@ -16,7 +16,8 @@ from cohortkit import config
 from cohortkit.functions.text import fill_template as _fill_template
 from cohortkit.functions.text import folder_label as _folder_label
 from cohortkit.operators.ordinal import positions
-from cohortkit.plans import allocation, audits, collection, participation, posts, roster, submissions
+from cohortkit.operators.store import stored
+from cohortkit.plans import allocation, audits, collection, corrections, participation, posts, records, roster, submissions
 from cohortkit.sources import sinks
 from cohortkit.sources.tables import Tables
 
@@ -34,7 +35,15 @@ def _current(spark: SparkSession, root: str, with_body: bool = True) -> DataFram
     return posts.current_posts(_t(spark, root).posts, with_body)
 
 
+def _listed_for_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Listed posts for jobs that only ask whether first posts were on time."""
+    t = _t(spark, root)
+    return participation.listed_posts(posts.without_dated_bodies(t.posts), t.topics)
+
+
 def _variant(spark: SparkSession, root: str, variant: str) -> DataFrame:
+    if variant == "dated":
+        return _listed_for_credits(spark, root)
     return _listed(spark, root, participation.VARIANT_NEEDS_BODY[variant])
 
 
@@ -102,6 +111,12 @@ def daily_contributions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def report_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Credits gained or lost since each topic's report was printed."""
+    t = _t(spark, root)
+    return corrections.report_corrections(t.posts, t.topics)
+
+
 def report_variants_compare(spark: SparkSession, root: str) -> DataFrame:
     """Dated, single and all counts side by side per roster member."""
     t = _t(spark, root)
@@ -228,7 +243,7 @@ def fill_template(spark: SparkSession, root: str) -> DataFrame:
 def late_post_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per dated topic: first posts on time, late, undated; distinct users."""
     t = _t(spark, root)
-    return audits.late_post_audit(_current(spark, root), t.topics)
+    return audits.late_post_audit(posts.current_posts(posts.without_dated_bodies(t.posts)), t.topics)
 
 
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -240,13 +255,13 @@ def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def roster_coverage_per_topic(spark: SparkSession, root: str) -> DataFrame:
     """Per listed topic: share of named roster handles that posted in time."""
     t = _t(spark, root)
-    return audits.roster_coverage(_listed(spark, root), t.topics, t.roster)
+    return audits.roster_coverage(_listed_for_credits(spark, root), t.topics, t.roster)
 
 
 def missing_posts_per_member(spark: SparkSession, root: str) -> DataFrame:
     """Each named handle and dated topic without an on-time first post."""
     t = _t(spark, root)
-    return audits.missing_posts(_listed(spark, root), t.topics, t.roster)
+    return audits.missing_posts(_listed_for_credits(spark, root), t.topics, t.roster)
 
 
 def unlisted_login_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -483,6 +498,31 @@ def grader_load(spark: SparkSession, root: str) -> DataFrame:
     return submissions.grader_load(work, plans, by_assignment)
 
 
+def purge_review(spark: SparkSession, root: str) -> DataFrame:
+    """Whose work each folder holds that the purge of any assignment would delete."""
+    t = _t(spark, root)
+    by_assignment = submissions.rotation(t.listing, *submissions.graders(t.gradesheet))
+    work = submissions.worklists(submissions.labelled_gradesheet(t.gradesheet), by_assignment)
+    purge = submissions.purge_plans(t.listing, submissions.rename_plans(work, t.listing))
+    return records.purge_review(purge, t.gradesheet, by_assignment)
+
+
+def submission_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """For every student and assignment, whether a submission is in the store."""
+    t = _t(spark, root)
+    return records.submission_ledger(submissions.labelled_gradesheet(t.gradesheet), t.listing)
+
+
+def term_record(spark: SparkSession, root: str) -> DataFrame:
+    """Per student, topics discussed in time and assignments handed in, for the final grade."""
+    t = _t(spark, root)
+    current = stored(posts.current_posts(posts.without_dated_bodies(t.posts)), "current-posts")
+    firsts = participation.dated_first_posts(posts.on_listed_topics(current, t.topics))
+    on_time = firsts.where("on_time and username is not null").select("username", "topic").distinct()
+    topics = records.topics_by_handle(t.gradesheet, current.select("username", "userid"), on_time)
+    return records.term_record(t.gradesheet, submission_ledger(spark, root), topics)
+
+
 # ------------------------------------------------------------ collection
 
 

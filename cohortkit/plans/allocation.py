@@ -10,8 +10,9 @@ the check uses the floor, so 20 members in 3 slots pass a limit of 6.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.config import SHUFFLE_SEED, SLOT_LIMIT
@@ -107,18 +108,53 @@ def place(dealt_rows: DataFrame, slots: DataFrame) -> DataFrame:
     return with_idx.join(dated_slots(slots), ["course", "slot_idx"], "left")
 
 
-def schedule(members: DataFrame, slots: DataFrame, limit: int = SLOT_LIMIT, seed: int | None = SHUFFLE_SEED) -> DataFrame:
+def schedule(
+    members: DataFrame,
+    slots: DataFrame,
+    limit: int = SLOT_LIMIT,
+    seed: int | None = SHUFFLE_SEED,
+    order_by: Sequence[Column] | None = None,
+) -> DataFrame:
     """The schedule of every acceptable course: one row per member.
 
     ``seed=None`` deals in the recorded order (ascending member_id).
+    ``order_by`` deals in any other order instead; end it with a unique column.
     """
     load = slot_load(members, slots)
     ok = schedulable(load, limit)
     members_ok = members.join(ok.select("course"), "course", "left_semi")
-    pos = recorded_positions(members_ok) if seed is None else shuffled_positions(members_ok, seed)
+    if order_by is not None:
+        pos = positions(members_ok, order_by, ["course"], "pos")
+    else:
+        pos = recorded_positions(members_ok) if seed is None else shuffled_positions(members_ok, seed)
     return place(dealt(pos, ok), slots).select(*SCHEDULE_COLUMNS)
 
 
+def reschedule(
+    saved: DataFrame, slots: DataFrame, cancelled: DataFrame, limit: int = SLOT_LIMIT
+) -> tuple[DataFrame, DataFrame]:
+    """Deal a saved schedule again without its ``cancelled(course, slot_idx)`` dates.
+
+    ``slots`` are those the schedule was made with. Members keep the order in
+    which they were dealt, which their slot and seat tell, so nothing is drawn
+    anew. Returns the new schedule, with each member's ``old_date``, and the
+    courses that cannot be rescheduled, with the reason.
+    """
+    k = slots.groupBy("course").agg(F.count(F.lit(1)).alias("k"))
+    order = saved.join(k, "course").select(
+        "course", "member_id", "name", F.col("slot_date").alias("old_date"), (F.col("seat") * F.col("k") + F.col("k") - 1 - F.col("slot_idx")).alias("pos")
+    )
+    left = slots.join(cancelled, ["course", "slot_idx"], "left_anti")
+    load = slot_load(saved, left).where("n_members > 0")
+    dates = dated_slots(left).withColumn("place", F.row_number().over(Window.partitionBy("course").orderBy("slot_idx")) - 1)
+    group, seat = deal("pos", "k")
+    dealt_again = order.join(schedulable(load, limit), "course").withColumn("place", F.col("k") - 1 - group).withColumn("seat", seat)
+    return (
+        dealt_again.join(dates, ["course", "place"]).select("course", "member_id", "name", "old_date", "slot_idx", "slot_date", "seat"),
+        rejections(load, limit),
+    )
+
+
 def round_robin(members: DataFrame, slots: DataFrame) -> DataFrame:
     """Members in recorded order dealt to the k groups of their course."""
     k = slots.groupBy("course").agg(F.count(F.lit(1)).alias("k")).where("k >= 1")

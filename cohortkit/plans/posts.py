@@ -45,6 +45,20 @@ def flatten_posts(raw: DataFrame, with_id: bool = False) -> DataFrame:
 VERSION_TIE_ORDER = ["topic", "username", "userid", "created_at", "title", "body"]
 
 
+def body_of_undated() -> Column:
+    """The body of a post without a valid time, otherwise null.
+
+    Whether a first post is on time depends on bodies only where posts have no
+    valid time to order them by, so only those need to be shuffled.
+    """
+    return F.when(post_time("created_at").isNull(), F.col("body"))
+
+
+def without_dated_bodies(raw: DataFrame) -> DataFrame:
+    """Landed posts with :func:`body_of_undated` as their body."""
+    return raw.withColumn("body", body_of_undated())
+
+
 def current_posts(raw: DataFrame, with_body: bool = True) -> DataFrame:
     """One row per post_id: its latest version, flattened, with time and date.
 

@@ -19,21 +19,26 @@ def _clean(col: str) -> str:
 
 _TS_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z"
 
+_POST_TIME_AND_DATE = f"""
+         CASE WHEN regexp_full_match(created_at, '{_TS_SHAPE}') AND left(created_at, 4) <> '0000'
+              THEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') END AS post_ts,
+         CASE WHEN regexp_full_match(left(created_at, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND left(created_at, 4) <> '0000'
+              THEN CAST(try_strptime(left(created_at, 10), '%Y-%m-%d') AS DATE) END AS date"""
+
+# The best version of a post comes first.
+_BEST_VERSION = """
+      ORDER BY updated_at DESC, fetched_at DESC, topic DESC NULLS LAST,
+               "user".login DESC NULLS LAST, "user".id DESC NULLS LAST, created_at DESC NULLS LAST,
+               title DESC NULLS LAST, body DESC NULLS LAST"""
+
 # Current version of each post, flattened, with parsed time and text date.
 CURRENT_POSTS = f"""
 cur AS (
   SELECT post_id, topic, "user".login AS username, "user".id AS userid,
-         title, body, created_at, updated_at, fetched_at,
-         CASE WHEN regexp_full_match(created_at, '{_TS_SHAPE}') AND left(created_at, 4) <> '0000'
-              THEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') END AS post_ts,
-         CASE WHEN regexp_full_match(left(created_at, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND left(created_at, 4) <> '0000'
-              THEN CAST(try_strptime(left(created_at, 10), '%Y-%m-%d') AS DATE) END AS date
+         title, body, created_at, updated_at, fetched_at, {_POST_TIME_AND_DATE}
   FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY post_id
-      ORDER BY updated_at DESC, fetched_at DESC, topic DESC NULLS LAST,
-               "user".login DESC NULLS LAST, "user".id DESC NULLS LAST, created_at DESC NULLS LAST,
-               title DESC NULLS LAST, body DESC NULLS LAST) AS rn
+      PARTITION BY post_id {_BEST_VERSION}) AS rn
     FROM discussion_posts)
   WHERE rn = 1
 )"""
@@ -573,6 +578,67 @@ SELECT p.topic, p.week_start, p.posts, CAST(coalesce(n.new_posters, 0) AS BIGINT
 FROM p LEFT JOIN n ON p.topic = n.topic AND p.week_start = n.week_start
 """
 
+# Every topic's credits, from the posts landed when its report was printed and from all.
+REPORT_CORRECTIONS = f"""
+WITH moments AS (
+  SELECT topic AS on_topic, cutoff, 'lost' AS kind, CAST(cutoff + 1 AS TIMESTAMP) AS moment FROM workshop_topics WHERE cutoff IS NOT NULL
+  UNION ALL
+  SELECT topic, cutoff, 'gained', TIMESTAMP '9999-01-01' FROM workshop_topics WHERE cutoff IS NOT NULL
+), versions AS (
+  SELECT *, row_number() OVER (PARTITION BY kind, on_topic, post_id {_BEST_VERSION}) AS version
+  FROM moments JOIN discussion_posts ON fetched_at < moment
+), timed AS (
+  SELECT *, "user".login AS username, "user".id AS userid, {_POST_TIME_AND_DATE}
+  FROM versions WHERE version = 1 AND topic = on_topic
+), firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY kind, topic, username, userid ORDER BY post_ts NULLS LAST, title, body NULLS LAST, post_id) AS place
+  FROM timed
+), credits AS (
+  SELECT DISTINCT kind, topic, username, cutoff FROM firsts WHERE place = 1 AND username IS NOT NULL AND date <= cutoff
+)
+SELECT topic, username, cutoff, min(kind) AS change FROM credits GROUP BY ALL HAVING count(*) = 1
+"""
+
+_LEDGER = """
+sheet AS (
+  SELECT *, replace(lower(full_name), ' ', '_') AS clean,
+         CAST(row_number() OVER (ORDER BY row_key) AS VARCHAR) || '__' || replace(lower(full_name), ' ', '_') AS label
+  FROM gradesheet_rows
+), dirs AS (
+  SELECT DISTINCT assignment, name FROM folder_listing WHERE is_dir
+), outdated AS (
+  SELECT * FROM dirs WHERE regexp_matches(name, '^[0-9]+__') AND name NOT IN (SELECT label FROM sheet WHERE label IS NOT NULL)
+), ledger AS (
+  SELECT s.row_key, a.assignment, coalesce(min(h.name), min(l.name), min(o.name)) AS folder,
+         CASE WHEN min(h.name) IS NOT NULL THEN 'collected' WHEN min(l.name) IS NOT NULL THEN 'labelled'
+              WHEN min(o.name) IS NOT NULL THEN 'unsure' ELSE 'missing' END AS status
+  FROM sheet s CROSS JOIN (SELECT DISTINCT assignment FROM folder_listing) a
+  LEFT JOIN dirs h ON h.assignment = a.assignment AND h.name = s.github_handle
+  LEFT JOIN dirs l ON l.assignment = a.assignment AND l.name = s.label
+  LEFT JOIN outdated o ON o.assignment = a.assignment AND regexp_replace(o.name, '^[0-9]+__', '') = s.clean
+  GROUP BY s.row_key, a.assignment
+)"""
+
+SUBMISSION_LEDGER = _with(_LEDGER) + "SELECT row_key, assignment, status, folder FROM ledger"
+
+TERM_RECORD = _with(CURRENT_POSTS, LISTED, FIRST_POSTS, _LEDGER) + f""",
+ids AS (SELECT DISTINCT username, userid FROM cur WHERE username IS NOT NULL AND userid IS NOT NULL),
+logins AS (
+  SELECT row_key, github_handle AS login FROM gradesheet_rows
+  UNION
+  SELECT row_key, other.username FROM gradesheet_rows JOIN ids own ON own.username = github_handle JOIN ids other ON other.userid = own.userid
+), topics AS (
+  SELECT row_key, count(DISTINCT topic) AS n FROM logins JOIN fp ON username = login WHERE {ON_TIME} GROUP BY row_key
+), work AS (
+  SELECT row_key, count(*) FILTER (status IN ('collected', 'labelled')) AS handed_in, count(*) FILTER (status = 'unsure') AS unsure
+  FROM ledger GROUP BY row_key
+)
+SELECT g.row_key, full_name, github_handle, CASE WHEN github_handle IS NOT NULL THEN coalesce(n, 0) END AS topics_in_time,
+       coalesce(handed_in, 0) AS handed_in, coalesce(unsure, 0) AS unsure
+FROM gradesheet_rows g LEFT JOIN topics t ON t.row_key = g.row_key LEFT JOIN work w ON w.row_key = g.row_key
+"""
+
+
 QUERIES: dict[str, str] = {
     "posts_per_week": POSTS_PER_WEEK,
     "handle_reconciliation": HANDLE_RECONCILIATION,
@@ -582,6 +648,9 @@ QUERIES: dict[str, str] = {
     "derive_columns": DERIVE_COLUMNS,
     "ingest_posts": INGEST_POSTS,
     "report_dated": REPORT_DATED,
+    "report_corrections": REPORT_CORRECTIONS,
+    "submission_ledger": SUBMISSION_LEDGER,
+    "term_record": TERM_RECORD,
     "report_single": REPORT_SINGLE,
     "report_all": REPORT_ALL,
     "report_unlisted": REPORT_UNLISTED,
