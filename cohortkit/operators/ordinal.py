@@ -35,6 +35,7 @@ def positions(
     partition_by: Sequence[str] = (),
     name: str = "pos",
     range_by: Sequence[Column] | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``name``: the row's 0-based position within its group.
 
@@ -46,6 +47,9 @@ def positions(
     partition is then sorted by the full order. Rows equal in the prefix share
     a partition, so the global order is the same. Use it when the order ends
     in long text.
+
+    ``keep`` names the columns to return, if not all. The others, needed only
+    for sorting, are not written.
     """
     groups = list(partition_by)
     group_order = [F.col(g).asc_nulls_first() for g in groups]
@@ -57,6 +61,8 @@ def positions(
     tagged = tagged.withColumn(_PART, F.shiftright(F.col(_MID), _LOW_BITS)).withColumn(
         _IDX, F.col(_MID).bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     )
+    kept = df.columns if keep is None else list(keep)
+    tagged = tagged.select(*dict.fromkeys([*kept, *groups]), _MID, _PART, _IDX)
     shared_dir(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
 
@@ -81,4 +87,4 @@ def positions(
     out = tagged.join(s, cond, "inner").withColumn(
         name, (F.col(_OFF) + F.col(_IDX) - F.col(_FIRST)).cast("bigint")
     )
-    return out.select(*df.columns, name)
+    return out.select(*kept, name)

@@ -44,12 +44,12 @@ def chronological(posts: DataFrame) -> DataFrame:
     """Number each topic's posts from 0, oldest first, with a complete order.
 
     The range partitioner samples only (time, title); bodies, which can be
-    long, are compared only inside a partition.
+    long, are compared only inside a partition and not returned.
     """
     order = []
     for c in FIRST_POST_ORDER:
         order.append(F.col(c).asc_nulls_last() if c in FIRST_POST_NULLS_LAST else F.col(c).asc())
-    return positions(posts, order, ["topic"], "pos", range_by=order[:2])
+    return positions(posts, order, ["topic"], "pos", range_by=order[:2], keep=["topic", "post_id", "created_at"])
 
 
 def late_post_audit(posts: DataFrame, topics: DataFrame) -> DataFrame:
