@@ -124,17 +124,19 @@ def test_ingest_batches_in_any_order_equal_one_batch(spark, data_dir):
     assert quarantine.count() == ingest.quarantined(ingest.typed_versions(raw)).distinct().count()
 
 
-def test_range_merge_rerun_of_a_committed_version_is_idempotent(spark):
+def test_merged_table_reads_few_folders_and_takes_a_batch_again(spark):
     from cohortkit.sources import upsert
 
-    path = _fresh(spark, "ranges")
-    schema = "k BIGINT, v BIGINT, s STRING"
-    first = spark.createDataFrame([(1, 1, "a"), (2_000_005, 1, "b")], schema)
-    second = spark.createDataFrame([(1, 2, "a2"), (3, 1, "c")], schema)
-    upsert.merge_ranges(spark, first, path, "k", ["v"], 1_000_000, 0)
-    upsert.merge_ranges(spark, second, path, "k", ["v"], 1_000_000, 1)
-    upsert.merge_ranges(spark, second, path, "k", ["v"], 1_000_000, 1)  # replay after a crash
-    got = sorted(tuple(r) for r in upsert.read_ranges(spark, path, schema).collect())
-    assert got == [(1, 2, "a2"), (3, 1, "c"), (2_000_005, 1, "b")]
+    path, schema = _fresh(spark, "merged"), "k BIGINT, v BIGINT, s STRING"
+    how = ["k"], ["v"]
+    for n in range(upsert.BATCHES_PER_COPY + 3):
+        batch = spark.createDataFrame([(n * 7919, n, "new"), (1, n, f"edit {n}")], schema)
+        upsert.merge_batch(spark, batch, path, *how, n)
+    upsert.merge_batch(spark, batch, path, *how, n)  # again, as after a crash
+    got = sorted(tuple(r) for r in upsert.read_merged(spark, path, *how).collect())
+    assert got == [(0, 0, "new"), (1, n, f"edit {n}"), *[(i * 7919, i, "new") for i in range(1, n + 1)]]
+    folders = {f.rpartition("/")[0] for f in upsert.stored_rows(spark, path).inputFiles()}
+    assert len(folders) == 4
+    assert upsert.stored_rows(spark, path, before=1).count() == 2
     with pytest.raises(ValueError):
-        upsert.merge_ranges(spark, first, path, "k", ["v"], 1_000_000, 0)
+        upsert.merge_batch(spark, batch, path, *how, 3)

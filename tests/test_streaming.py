@@ -43,16 +43,16 @@ def test_stream_post_ingest_equals_batch(spark, data_dir):
 def test_stream_counts_and_daily_equal_batch(spark, data_dir):
     t = jobs.Tables(spark, f"{data_dir}/odd")
     landing, out, ck = _dirs(spark, "counts")
-    _twice(lambda: stream_posts.run_participation_counts(spark, landing, t.topics, out, ck), t.posts, landing, "post_id")
+    _twice(lambda: stream_posts.run_participation_counts(spark, landing, t.topics, out, ck, files_per_batch=2), t.posts, landing, "post_id")
     listed = participation.listed_posts(t.posts, t.topics)
     want = participation.login_totals(participation.counted_units(listed, "single")).where("username IS NOT NULL")
     got = stream_posts.current_counts(spark, out)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
     landing, out, ck = _dirs(spark, "daily")
-    _twice(lambda: stream_posts.run_daily_contributions(spark, landing, t.topics, out, ck), t.posts, landing, "fetched_at")
+    _twice(lambda: stream_posts.run_daily_contributions(spark, landing, t.topics, out, ck, files_per_batch=2), t.posts, landing, "fetched_at")
     want = participation.daily_contributions(listed)
-    got = stream_posts.current_daily(spark, out)
+    got = stream_posts.current_daily(spark, t.topics, out)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
