@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.config import run_dir
-from cohortkit.llm import bpe, decontaminate, embeddings, line_dedup, pseudonyms, quality, secret_scan, sharding, simhash
+from cohortkit.llm import (
+    bpe, clustering, decontaminate, embeddings, infill, line_dedup, neighbours, pseudonyms, quality, secret_scan, sharding, simhash,
+)
 from cohortkit.operators import stored
 
 # Shingle length and most differing bits for near-duplicate documents.
@@ -110,3 +112,23 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Documents with the lines removed that repeat earlier ones, and how many were."""
     rows = line_dedup.repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
     return rows.select("doc_id", "n_lines", F.size("repeated").alias("n_removed"), line_dedup.without_lines("text", "repeated").alias("text"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster of 16, its squared distance to the centroid, and how tight the clusters are."""
+    return clustering.with_inertia(clustering.cluster(table(spark, folder, "embeddings")))
+
+
+def infill_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut into a fill-in-the-middle example, and digests of that and of the text rebuilt from it."""
+    framed = stored(infill.store_frames(table(spark, folder, "documents").select("doc_id", "text")), "text-frames")
+    made = infill.examples(framed).withColumn("sha256", infill.digests("example", "form"))
+    return made.select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.col("sha256.output").alias("output_sha256"), F.col("sha256.restored").alias("restored_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest other vectors of each vector whose id is a multiple of 100."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
