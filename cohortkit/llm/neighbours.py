@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import stored
 
 # Most vectors that the parts and the classifier are fitted on, and fewest of them in a part.
-SAMPLE_ROWS, PART_SAMPLE = 8192, 64
+SAMPLE_ROWS, PART_SAMPLE = 4096, 64
 # Neighbours of each sample vector in the graph.
 GRAPH_DEGREE = 10
 # Rows in a block of stored vectors or of queries, and blocks of a part that one task compares.
