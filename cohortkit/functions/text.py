@@ -17,8 +17,11 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_white(c: Column | str) -> Column:
-    """Remove leading and trailing white space (not only spaces)."""
-    return F.regexp_replace(_col(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    """Remove leading and trailing white space (not only spaces), and nothing else.
+
+    ``\\z`` is the very end of the text; ``$`` would also match before a final line end.
+    """
+    return F.regexp_replace(_col(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")
 
 
 def clean_field(c: Column | str) -> Column:

@@ -371,13 +371,13 @@ def join_slots_reversed(spark: SparkSession, root: str) -> DataFrame:
 def assign_slots(spark: SparkSession, root: str) -> DataFrame:
     """The seeded schedule, with one text file per course.
 
-    Beside the schedule's own table, ``rejected`` lists every course that got
+    The text files are in the folder ``files``. Beside the schedule's own table, ``rejected`` lists every course that got
     none, with the reason, and ``warned`` the courses with few members per slot.
     """
     t = _t(spark, root)
     sched, rejected, warned = allocation.check_and_schedule(t.members, t.slots)
     out = config.output_dir(spark, "assign_slots", root)
-    sinks.write_schedule_text(sched, out)
+    sinks.write_schedule_text(sched, f"{out}/files")
     for name, rows in (("table", sched), ("rejected", rejected), ("warned", warned)):
         rows.write.mode("overwrite").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/table").select(*allocation.SCHEDULE_COLUMNS)

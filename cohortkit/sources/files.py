@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.text import clean_field
 from cohortkit.operators.columns import rename
+from cohortkit.sources.submission_store import SubmissionStore
 
 # JSON objects of one landed post, as fetched from the forum.
 POST_JSON_SCHEMA = (
@@ -84,65 +85,25 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read published schedules (``Date,Name``; bare CR line ends; ``M/d/yy``).
 
-    The course is the file name before ``_Presentations``/``.csv``; two-digit
-    years are 20yy; the one space after the comma is dropped, any further
-    padding of the name is kept, and an empty name is null.
+    Every record is a date and, after the first comma, a name; names may hold
+    further commas, quotes and newlines, and nothing is quoted. The course is the
+    file name before ``_Presentations``/``.csv``; two-digit years are 20yy; the one
+    space after the comma is dropped, any further padding of the name is kept, and
+    an empty name is null.
     """
-    df = (
-        spark.read.schema("Date STRING, Name STRING")
-        .option("header", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
-    course = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(_Presentations)?\.csv$", 1)
-    day = F.when(
-        F.col("Date").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"), F.try_to_date(F.col("Date"), "M/d/yy")
-    )
-    return df.select(
+    records = spark.read.option("lineSep", "\r").text(path).where(F.col("value") != "Date,Name")
+    course = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(_Presentations)?\.csv\z", 1)
+    comma = F.locate(",", "value")
+    date = F.when(comma > 0, F.substring("value", F.lit(1), comma - 1)).otherwise(F.col("value"))
+    name = F.when(comma > 0, F.regexp_replace(F.substring("value", comma + 1, F.length("value")), "^ ", ""))
+    return records.select(
         course.alias("course"),
-        day.alias("slot_date"),
-        F.nullif(F.regexp_replace(F.col("Name"), "^ ", ""), F.lit("")).alias("name"),
+        F.when(date.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"), F.try_to_date(date, "M/d/yy")).alias("slot_date"),
+        F.nullif(name, F.lit("")).alias("name"),
     )
 
 
-def read_inventory(spark: SparkSession, stores: DataFrame) -> DataFrame:
-    """List the top-level entries of submission stores, in parallel.
-
-    ``stores`` has ``assignment`` and ``path`` (a folder URI). Each task lists
-    its folders with the Arrow file-system layer, so hidden and ``_`` folders
-    and empty folders are seen, unlike Spark's data-file listing.
-    Output: assignment, name, is_dir, size_bytes (null for folders), modified_at.
-    """
-    schema = "assignment INT, name STRING, is_dir BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
-
-    # Self-contained: executors unpickle it without importing this package.
-    def list_stores(batches):
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        def wall_clock(mtime):
-            # File time as UTC wall clock without zone; file systems differ.
-            if mtime is None:
-                return None
-            ts = pd.Timestamp(mtime)
-            return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
-
-        for b in batches:
-            rows = []
-            for a, p in zip(b["assignment"], b["path"]):
-                filesystem, base = pafs.FileSystem.from_uri(p)
-                for info in filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
-                    is_dir = info.type == pafs.FileType.Directory
-                    rows.append(
-                        (
-                            int(a),
-                            info.base_name,
-                            is_dir,
-                            None if is_dir else info.size,
-                            wall_clock(info.mtime),
-                        )
-                    )
-            yield pd.DataFrame(rows, columns=["assignment", "name", "is_dir", "size_bytes", "modified_at"])
-
-    return stores.select("assignment", "path").mapInPandas(list_stores, schema)
+def read_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """The top-level entries of every submission store ``<root>/<assignment>``, one task per store."""
+    spark.dataSource.register(SubmissionStore)
+    return spark.read.format("submission_store").load(root)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.config import shared_dir
+from cohortkit.functions.text import schedule_line
 from cohortkit.operators.ordinal import positions
-from cohortkit.sources import fs
+from cohortkit.sources.schedule_files import ScheduleFiles
 
 REPORT_CSV_SCHEMA = (
     "fullname STRING, username STRING, userid BIGINT, email STRING, total_count BIGINT"
@@ -71,45 +72,21 @@ def write_schedule_text(sched: DataFrame, root: str) -> None:
     """One text file per course, ``<course>_Presentations.txt``, one line per
     member by slot then seat: ``MM-dd-yyyy : name`` (null names as None).
 
-    Each course is written by one task (a schedule is bounded by the
-    capacity limit times its slots); files are then renamed. Whatever ``root``
-    held before is replaced, so courses without a schedule leave no old file.
+    Each course is written by one task (a schedule is bounded by the capacity
+    limit times its slots). The new files take the place of all that ``root`` held
+    once every one of them is written; what was there is kept beside it (see
+    :mod:`cohortkit.sources.schedule_files`).
     """
-    from cohortkit.functions.text import schedule_line
-
-    lines = sched.select(
-        "course", "slot_idx", "seat", schedule_line("slot_date", "name").alias("value")
-    )
-    (
-        lines.repartition("course")
-        .sortWithinPartitions("course", "slot_idx", "seat")
-        .select("course", "value")
-        .write.mode("overwrite")
-        .partitionBy("course")
-        .text(root)
-    )
-    spark = sched.sparkSession
-    for entry in fs.list_names(spark, root):
-        if not entry.startswith("course="):
-            continue
-        course = _unescape(entry[len("course="):])
-        parts = [n for n in fs.list_names(spark, f"{root}/{entry}") if n.startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file for course {course}, got {len(parts)}")
-        fs.rename(spark, f"{root}/{entry}/{parts[0]}", f"{root}/{course}_Presentations.txt")
-        fs.delete(spark, f"{root}/{entry}")
-
-
-def _unescape(value: str) -> str:
-    from urllib.parse import unquote
-
-    return unquote(value)
+    sched.sparkSession.dataSource.register(ScheduleFiles)
+    lines = sched.select("course", "slot_idx", "seat", schedule_line("slot_date", "name").alias("line"))
+    ordered = lines.repartition("course").sortWithinPartitions("course", "slot_idx", "seat")
+    ordered.select("course", "line").write.format("schedule_files").mode("overwrite").save(root)
 
 
 def read_schedule_text(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every ``<course>_Presentations.txt`` with their 0-based number."""
     df = spark.read.text(f"{root}/*_Presentations.txt").select(
-        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)_Presentations\.txt$", 1).alias("course"),
+        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)_Presentations\.txt\z", 1).alias("course"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_line"),
         F.col("value").alias("line"),

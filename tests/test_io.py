@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit import config, jobs
+from cohortkit.functions.text import clean_field
 from cohortkit.plans import ingest
 from cohortkit.sources import files, sinks
 
@@ -86,6 +87,49 @@ def test_schedule_files_of_an_earlier_run_go(spark):
         assert {r["course"] for r in sinks.read_schedule_text(spark, root).collect()} == {r[0] for r in written}
 
 
+def test_failed_schedule_run_leaves_the_old_files(spark):
+    root = _fresh(spark, "schedules")
+    schema = "course string, slot_idx int, slot_date date, seat bigint, member_id bigint, name string"
+    rows = [(f"DEPT_{i:05}", 0, dt.date(2020, 3, 17), 0, i, "Ann") for i in range(40)]
+    table = spark.createDataFrame(rows, schema).repartition(4)
+    sinks.write_schedule_text(table, root)
+    before = sorted(os.listdir(root))
+    assert before == [f"DEPT_{i:05}_Presentations.txt" for i in range(40)]
+    failing = table.withColumn("name", F.when(F.col("member_id") == 39, F.raise_error(F.lit("made to fail"))).otherwise("Bo"))
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.write_schedule_text(failing, root)
+    assert sorted(os.listdir(root)) == before
+    assert {r["line"] for r in sinks.read_schedule_text(spark, root).collect()} == {"03-17-2020 : Ann"}
+    assert not [n for n in os.listdir(os.path.dirname(root)) if n.startswith(os.path.basename(root)) and ".next-" in n]
+
+
+def test_store_listing_comes_in_batches(spark, monkeypatch):
+    from cohortkit.sources import submission_store
+
+    root = _fresh(spark, "stores")
+    names = [f"student{i}" for i in range(25)] + [".git", "_template", "a b"]
+    for name in names:
+        os.makedirs(f"{root}/3/{name}")
+    os.makedirs(f"{root}/4")
+    with open(f"{root}/3/notes.txt", "w") as f:
+        f.write("12345")
+    monkeypatch.setattr(submission_store, "BATCH_ENTRIES", 10)
+    reader = submission_store.SubmissionStoreReader(root)
+    stores = {p.assignment: p for p in reader.partitions()}
+    assert set(stores) == {3, 4} and [b.num_rows for b in reader.read(stores[3])] == [10, 10, 9]
+    got = files.read_inventory(spark, root)
+    assert sorted(tuple(r) for r in got.drop("modified_at").collect()) == sorted([(3, n, True, None) for n in names] + [(3, "notes.txt", False, 5)])
+    changed = dt.datetime.fromtimestamp(os.stat(f"{root}/3/notes.txt").st_mtime, dt.timezone.utc).replace(tzinfo=None)
+    assert abs(got.where("not is_dir").first()["modified_at"] - changed) < dt.timedelta(milliseconds=1)
+
+
+def test_survey_fields_lose_outer_white_space_only(spark):
+    # Made-up logins that end in line separators, which are not white space here.
+    rows = [(" ann\t", "ann"), ("ann \u2028", "ann \u2028"), ("ann \x85", "ann \x85"), ("ann \n", "ann"), ("\u00a0ann", "\u00a0ann"), (" NA ", None), ("\n", None)]
+    got = spark.createDataFrame(rows, "typed string, want string").withColumn("got", clean_field("typed")).collect()
+    assert [r["got"] for r in got] == [r["want"] for r in got]
+
+
 def test_invalid_rows_are_quarantined_once(spark, data_dir):
     raw = jobs.Tables(spark, f"{data_dir}/odd").posts
     invalid = ingest.quarantined(ingest.typed_versions(raw)).distinct().count()
@@ -99,13 +143,15 @@ def test_invalid_rows_are_quarantined_once(spark, data_dir):
 def test_schedule_csv_reader(spark):
     root = _fresh(spark, "sched")
     os.makedirs(root, exist_ok=True)
-    # Made-up published schedule: bare CR line ends, padded and missing names.
+    # Made-up published schedule: bare CR line ends, padded and missing names, commas and quotes.
     with open(f"{root}/DEPT_12345.csv", "wb") as f:
-        f.write(b"Date,Name\r3/17/20, Ann Lee\r3/17/20,  Bo\r12/1/19, ")
+        f.write(b'Date,Name\r3/17/20, Ann Lee\r3/17/20,  Bo\r3/17/20, Lee, Ann\r3/17/20, "Bo", \nJr\r12/1/19, ')
     got = [tuple(r) for r in files.read_schedule_csv(spark, f"{root}/*.csv").collect()]
     assert got == [
         ("DEPT_12345", dt.date(2020, 3, 17), "Ann Lee"),
         ("DEPT_12345", dt.date(2020, 3, 17), " Bo"),
+        ("DEPT_12345", dt.date(2020, 3, 17), "Lee, Ann"),
+        ("DEPT_12345", dt.date(2020, 3, 17), '"Bo", \nJr'),
         ("DEPT_12345", dt.date(2019, 12, 1), None),
     ]
 
