@@ -41,10 +41,16 @@ def _listed_for_credits(spark: SparkSession, root: str) -> DataFrame:
     return participation.listed_posts(posts.without_dated_bodies(t.posts), t.topics)
 
 
+def _listed_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Listed posts with digests of their bodies, for jobs that only tell posts apart."""
+    t = _t(spark, root)
+    return participation.listed_posts(posts.with_body_digests(t.posts), t.topics)
+
+
 def _variant(spark: SparkSession, root: str, variant: str) -> DataFrame:
     if variant == "dated":
         return _listed_for_credits(spark, root)
-    return _listed(spark, root, participation.VARIANT_NEEDS_BODY[variant])
+    return _listed_digests(spark, root) if participation.VARIANT_NEEDS_BODY[variant] else _listed(spark, root, with_body=False)
 
 
 # ---------------------------------------------------------------- reports
@@ -85,8 +91,8 @@ def participation_report_run(spark: SparkSession, root: str) -> DataFrame:
     writes share that work and an executor loss does not redo it."""
     t = _t(spark, root)
     config.shared_dir(spark)
-    listed = participation.listed_posts(t.posts, t.topics).checkpoint(eager=True)
-    firsts = participation.dated_first_posts(listed).checkpoint(eager=True)
+    listed = _listed_digests(spark, root).checkpoint(eager=True)
+    firsts = participation.dated_first_posts(listed, t.posts).checkpoint(eager=True)
     reports = participation.report_run(listed, t.roster, firsts)
     base = config.output_dir(spark, "participation_report_run", root)
     written = {name: sinks.write_report(df, f"{base}/{name}") for name, df in reports.items()}
@@ -105,7 +111,8 @@ def topic_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_contributions(spark: SparkSession, root: str) -> DataFrame:
     """On-time first posts per day, written as a table for the chart."""
-    daily = participation.daily_contributions(_listed(spark, root))
+    listed = _listed_digests(spark, root)
+    daily = participation.daily_contributions(listed, participation.dated_first_posts(listed, _t(spark, root).posts))
     out = config.output_dir(spark, "daily_contributions", root)
     daily.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -120,8 +127,8 @@ def report_corrections(spark: SparkSession, root: str) -> DataFrame:
 def report_variants_compare(spark: SparkSession, root: str) -> DataFrame:
     """Dated, single and all counts side by side per roster member."""
     t = _t(spark, root)
-    listed = participation.listed_posts(t.posts, t.topics)
-    return participation.variants_compare(listed, t.roster)
+    listed = stored(_listed_digests(spark, root), "listed-posts")
+    return participation.variants_compare(listed, t.roster, participation.dated_first_posts(listed, t.posts))
 
 
 def join_full_roster(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +256,7 @@ def late_post_audit(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per dated topic: on-time first posts that landed after the cutoff day."""
     t = _t(spark, root)
-    return audits.late_arrivals(_current(spark, root), t.topics)
+    return audits.late_arrivals(posts.current_posts(posts.with_body_digests(t.posts)), t.topics, t.posts)
 
 
 def roster_coverage_per_topic(spark: SparkSession, root: str) -> DataFrame:
@@ -293,7 +300,9 @@ def approx_distinct_posters_per_topic(spark: SparkSession, root: str) -> DataFra
 
 def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median and 90th percentile of body length per listed topic."""
-    return audits.body_length_quantiles(_listed(spark, root))
+    t = _t(spark, root)
+    lengths = t.posts.withColumn("body", F.char_length("body"))
+    return audits.body_length_quantiles(participation.listed_posts(lengths, t.topics))
 
 
 # ---------------------------------------------------------------- roster

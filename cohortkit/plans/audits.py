@@ -16,7 +16,7 @@ from cohortkit.operators.components import connected_components
 from cohortkit.operators.ordinal import positions
 from cohortkit.operators.sketches import approx_distinct, approx_quantiles
 from cohortkit.plans.participation import topic_first_posts
-from cohortkit.plans.posts import FIRST_POST_NULLS_LAST, FIRST_POST_ORDER, first_posts, on_time
+from cohortkit.plans.posts import FIRST_POST_NULLS_LAST, FIRST_POST_ORDER, first_posts, first_posts_by_digest, on_time
 from cohortkit.plans.roster import clean_roster, email_key, named_handles
 
 
@@ -69,14 +69,15 @@ def late_post_audit(posts: DataFrame, topics: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(posts: DataFrame, topics: DataFrame) -> DataFrame:
+def late_arrivals(posts: DataFrame, topics: DataFrame, raw_posts: DataFrame) -> DataFrame:
     """Per topic with a cutoff: on-time first posts that landed after the
     cutoff day, and the longest such wait in whole days.
 
     This sizes how long a streaming job must keep state open for a topic.
+    ``posts`` hold digests in place of bodies; ``raw_posts`` has the bodies.
     """
     dated = _topics_with_cutoff(topics)
-    firsts = first_posts(posts.join(dated, "topic", "inner").select(*_FIRST_POST_FIELDS, "fetched_at"))
+    firsts = first_posts_by_digest(posts.join(dated, "topic", "inner").select(*_FIRST_POST_FIELDS, "fetched_at"), raw_posts)
     midnight = F.date_add(F.col("cutoff"), 1).cast("timestamp_ntz")
     delay = F.expr("timestampdiff(DAY, cast(date_add(cutoff, 1) AS TIMESTAMP_NTZ), fetched_at)")
     ok = firsts.where(F.col("date") <= F.col("cutoff"))
@@ -249,11 +250,10 @@ def distinct_posters(raw_posts: DataFrame) -> DataFrame:
 def body_length_quantiles(listed: DataFrame) -> DataFrame:
     """Estimated median and 90th percentile of body length per listed topic.
 
-    Length counts Unicode code points; null bodies are left out.
+    ``listed`` has the length (Unicode code points) in place of the body; null
+    bodies are left out.
     """
-    lengths = listed.where(F.col("body").isNotNull()).select(
-        "topic", F.char_length("body").alias("len")
-    )
+    lengths = listed.where(F.col("body").isNotNull()).select("topic", F.col("body").alias("len"))
     stats = lengths.groupBy("topic").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         approx_quantiles("len", [0.5, 0.9]).alias("q"),

@@ -21,6 +21,7 @@ from cohortkit.plans.posts import (
     USER_KEY,
     current_posts,
     first_posts,
+    first_posts_by_digest,
     on_listed_topics,
     on_time,
 )
@@ -38,8 +39,8 @@ def listed_posts(raw_posts: DataFrame, topics: DataFrame, with_body: bool = True
     return on_listed_topics(current_posts(raw_posts, with_body), topics)
 
 
-# Whether each report variant needs post bodies (first-post tie-break, or
-# telling distinct posts apart).
+# Whether each report variant needs post bodies, or their digests (first-post
+# tie-break, or telling distinct posts apart).
 VARIANT_NEEDS_BODY = {"dated": True, "single": False, "all": True}
 
 
@@ -55,10 +56,15 @@ def topic_first_posts(listed: DataFrame) -> DataFrame:
 FIRST_POST_COLUMNS = [*USER_KEY, "post_ts", "title", "body", "post_id", "created_at", "date", "cutoff"]
 
 
-def dated_first_posts(listed: DataFrame) -> DataFrame:
+def dated_first_posts(listed: DataFrame, raw_posts: DataFrame | None = None) -> DataFrame:
     """First posts of listed current posts, reduced to the columns the dated
-    report and the daily series need, with ``on_time``."""
-    return topic_first_posts(listed.select(*FIRST_POST_COLUMNS))
+    report and the daily series need, with ``on_time``.
+
+    Where ``listed`` holds digests in place of bodies, ``raw_posts`` has the bodies."""
+    if raw_posts is None:
+        return topic_first_posts(listed.select(*FIRST_POST_COLUMNS))
+    firsts = first_posts_by_digest(listed.select(*FIRST_POST_COLUMNS), raw_posts)
+    return firsts.withColumn("on_time", on_time("date", "cutoff"))
 
 
 def counted_units(listed: DataFrame, variant: str, firsts: DataFrame | None = None) -> DataFrame:
@@ -193,11 +199,11 @@ def unlisted_posts(listed: DataFrame, roster_responses: DataFrame) -> DataFrame:
     )
 
 
-def variants_compare(listed: DataFrame, roster_responses: DataFrame) -> DataFrame:
+def variants_compare(listed: DataFrame, roster_responses: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Per named roster row, its dated, single and all counts side by side."""
     out = named_roster(roster_responses).distinct()
     for variant in VARIANTS:
-        totals = login_totals(counted_units(listed, variant)).withColumnRenamed(
+        totals = login_totals(counted_units(listed, variant, firsts)).withColumnRenamed(
             "total_count", variant
         )
         out = out.join(totals, "username", "left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import post_date, post_time
 from cohortkit.operators.dedup import first_per_key, latest_per_key
+from cohortkit.operators.store import stored
 
 USER_KEY = ["topic", "username", "userid"]
 FIRST_POST_ORDER = ["post_ts", "title", "body", "post_id"]
@@ -59,6 +60,11 @@ def without_dated_bodies(raw: DataFrame) -> DataFrame:
     return raw.withColumn("body", body_of_undated())
 
 
+def with_body_digests(raw: DataFrame) -> DataFrame:
+    """Landed posts with their body's SHA-256 as body, which tells posts apart as well as the body does."""
+    return raw.withColumn("body", F.sha2("body", 256))
+
+
 def current_posts(raw: DataFrame, with_body: bool = True) -> DataFrame:
     """One row per post_id: its latest version, flattened, with time and date.
 
@@ -118,3 +124,34 @@ def on_time(date: Column | str = "date", cutoff: Column | str = "cutoff") -> Col
 def first_posts(posts: DataFrame) -> DataFrame:
     """The first current post per (topic, username, userid); null keys group."""
     return first_per_key(posts, USER_KEY, FIRST_POST_ORDER, FIRST_POST_NULLS_LAST)
+
+
+def _backwards(digest: str) -> Column:
+    """A digest that sorts the other way round; null, the last of all, becomes the first."""
+    return F.coalesce(F.translate(digest, "0123456789abcdef", "fedcba9876543210"), F.lit(" "))
+
+
+def first_posts_by_digest(posts: DataFrame, raw: DataFrame) -> DataFrame:
+    """:func:`first_posts` of posts from :func:`with_body_digests`; ``raw`` has the bodies.
+
+    Bodies decide only where a user's earliest posts on a topic have the same time
+    and title and different bodies. Only those posts' bodies are fetched.
+    """
+    known = stored(posts, "posts-by-digest")
+    rest = [c for c in posts.columns if c not in (*USER_KEY, *FIRST_POST_ORDER)]
+    time = [F.col("post_ts").isNull().alias("undated"), "post_ts", "title"]
+    picked = known.groupBy(*USER_KEY).agg(
+        F.min(F.struct(*time, F.col("body").isNull().alias("no_body"), "body", "post_id", *rest)).alias("first"),
+        F.min(F.struct(*time, _backwards("body").alias("last"))).alias("other"),
+    )
+    picked = stored(picked.select(*USER_KEY, "first.*", (_backwards("first.body") != F.col("other.last")).alias("tied")), "first-posts")
+    tied, key = picked.where("tied"), [*USER_KEY, "post_ts", "title"]
+    a, b = known.alias("a"), tied.select(*key).alias("b")
+    same = F.lit(True)
+    for c in key:
+        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    unclear = stored(a.join(b, same, "left_semi"), "tied-first-posts")
+    bodies = raw.select(F.col("post_id").alias("_id"), F.col("body").alias("_body"), F.sha2("body", 256).alias("_digest"))
+    found = unclear.join(bodies, (F.col("post_id") == F.col("_id")) & F.col("body").eqNullSafe(F.col("_digest")))
+    settled = first_posts(found.select(*[F.col("_body").alias(c) if c == "body" else c for c in posts.columns]))
+    return picked.where("not tied").select(*posts.columns).unionByName(with_body_digests(settled))
