@@ -5,7 +5,9 @@ date is a number below some a * b. A Feistel network maps it to another one:
 the value is split into parts below a and b, and in each round one part moves
 by a keyed hash of the other. That is a permutation, so different values get
 different pseudonyms, equal ones the same in every document, and all stay valid
-in their format: cards keep a right check digit, dates stay real days.
+in their format: cards keep a right check digit, dates stay real days. Social
+security and North American phone numbers are counted over the valid ones only,
+so that no pseudonym has an area, group or exchange that is never given out.
 The local part of an e-mail address has no numeric format; it becomes a keyed
 name, and its domain stays.
 
@@ -74,6 +76,43 @@ def _refilled(text: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), fill), "")
 
 
+# Valid social security numbers: areas 001 to 899 without 666, groups from 01, serials from 0001.
+AREAS, GROUPS, SERIALS = 898, 99, 9999
+
+
+def _ssn_number(digits: Column) -> Column:
+    """The place of a social security number among the valid ones."""
+    area, group, serial = (_part(digits, at, n).try_cast("long") for at, n in ((1, 3), (4, 2), (6, 4)))
+    return ((area - 1 - (area > 666).cast("long")) * GROUPS + group - 1) * SERIALS + serial - 1
+
+
+def _ssn_digits(number: Column) -> Column:
+    group = F.floor(number / SERIALS)
+    area = F.floor(group / GROUPS) + 1
+    parts = ((area + (area >= 666).cast("long"), 3), (group % GROUPS + 1, 2), (number % SERIALS + 1, 4))
+    return F.concat(*[F.lpad(x.cast("long").cast("string"), n, "0") for x, n in parts])
+
+
+def _phone_range(digits: Column, at: int) -> tuple[Column, Column]:
+    """First code and number of codes of an area or exchange: valid ones start from 200, and others stay below."""
+    valid = _part(digits, at, 1) >= "2"
+    return F.when(valid, 200).otherwise(0), F.when(valid, 800).otherwise(200)
+
+
+def _phone_number(digits: Column) -> Column:
+    """The place of ten digits among those with the same kinds of area and exchange."""
+    (area, _), (exchange, exchanges) = _phone_range(digits, 1), _phone_range(digits, 4)
+    codes = (_part(digits, 1, 3).try_cast("long") - area) * exchanges + _part(digits, 4, 3).try_cast("long") - exchange
+    return codes * 10_000 + _part(digits, 7, 4).try_cast("long")
+
+
+def _phone_digits(number: Column, old: Column) -> Column:
+    (area, _), (exchange, exchanges) = _phone_range(old, 1), _phone_range(old, 4)
+    codes = F.floor(number / 10_000)
+    parts = ((F.floor(codes / exchanges) + area, 3), (codes % exchanges + exchange, 3), (number % 10_000, 4))
+    return F.concat(*[F.lpad(x.cast("long").cast("string"), n, "0") for x, n in parts])
+
+
 def _recognised(match: Column) -> Column:
     """The match with its kind, digits and, for a date, its layout."""
     layouts = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
@@ -96,18 +135,24 @@ def _numbered(m: Column) -> Column:
     body = F.substr(digits, F.lit(1), F.length(digits) - 1)
     # A country code stays: 1 before ten digits, otherwise two digits after a plus.
     stays = F.when((kind == "phone") & m["text"].startswith("+"), F.when(digits.startswith("1"), 1).otherwise(2)).otherwise(0)
+    local, is_ten = F.substr(digits, stays + 1), (kind == "phone") & (stays < 2)
     number = (
         F.when(kind == "ip", ip)
         .when((kind == "date") & day.between(0, DAYS[0] * DAYS[1] - 1), day)
         .when((kind == "card") & (F.right(digits, F.lit(1)) == luhn_digit(body)), body.try_cast("long"))
-        .when(kind.isin("ssn", "phone"), F.substr(digits, stays + 1).try_cast("long"))
+        .when(kind == "ssn", _ssn_number(digits))
+        .when(is_ten, _phone_number(local))
+        .when(kind == "phone", local.try_cast("long"))
     )
     length = F.length(digits) - F.when(kind == "card", 1).otherwise(stays)
     power = lambda n: F.pow(F.lit(10), F.floor(n)).cast("long")
-    bound = lambda ip_bound, day_bound, other: F.when(kind == "ip", ip_bound).when(kind == "date", day_bound).otherwise(other).cast("long")
+    codes = _phone_range(local, 1)[1] * _phone_range(local, 4)[1]
+    bound = lambda ip_bound, day_bound, ssn_bound, ten_bound, other: (
+        F.when(kind == "ip", ip_bound).when(kind == "date", day_bound).when(kind == "ssn", ssn_bound).when(is_ten, ten_bound).otherwise(other).cast("long")
+    )
     return F.struct(
         m["text"].alias("text"), kind.alias("kind"), digits.alias("digits"), m["layout"].alias("layout"), stays.alias("stays"), length.alias("length"),
-        number.alias("number"), bound(1 << 16, DAYS[0], power(length / 2)).alias("a"), bound(1 << 16, DAYS[1], power((length + 1) / 2)).alias("b"),
+        number.alias("number"), bound(1 << 16, DAYS[0], AREAS * GROUPS, codes, power(length / 2)).alias("a"), bound(1 << 16, DAYS[1], SERIALS, 10_000, power((length + 1) / 2)).alias("b"),
     )
 
 
@@ -115,6 +160,7 @@ def _written(m: Column, number: Column, key: str) -> Column:
     """The pseudonym for the match whose permuted number this is; the match itself if it has none."""
     kind = m["kind"]
     padded = F.lpad(number.cast("string"), m["length"], F.lit("0"))
+    local = F.substr(m["digits"], m["stays"] + 1)
     octets = [F.shiftright(number, shift).bitwiseAND(F.lit(255)).cast("string") for shift in (24, 16, 8, 0)]
     name = F.concat(F.lit("p"), F.substring(F.sha2(F.concat(F.lit(f"{key}:email:"), F.lower(m["text"])), 256), 1, 15))
     new = (
@@ -122,7 +168,8 @@ def _written(m: Column, number: Column, key: str) -> Column:
         .when(kind == "ip", F.concat_ws(".", *octets))
         .when(kind == "date", F.call_function("date_format", F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int")), m["layout"]))
         .when(kind == "card", _refilled(m["text"], F.concat(padded, luhn_digit(padded))))
-        .otherwise(_refilled(m["text"], F.concat(F.substr(m["digits"], F.lit(1), m["stays"]), padded)))
+        .when(kind == "ssn", _refilled(m["text"], _ssn_digits(number)))
+        .otherwise(_refilled(m["text"], F.concat(F.substr(m["digits"], F.lit(1), m["stays"]), F.when(m["stays"] < 2, _phone_digits(number, local)).otherwise(padded))))
     )
     return F.when((kind == "email") | number.isNotNull(), new).otherwise(m["text"])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,13 @@ def rank_file() -> str:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with personal numbers, dates and addresses replaced; PSEUDONYM_KEY holds the secret."""
+    """Documents with personal numbers, dates and addresses replaced.
+
+    PSEUDONYM_KEY holds the secret. Without one, a random key serves this run only:
+    equal values are still linked within it, but not with those of other runs.
+    """
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "unset"))
+    return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,8 +125,20 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = 5, max_distance: i
     """The rows of ``docs`` whose doc_id is the smallest of their near-duplicate group, with all columns.
 
     Rows that share a doc_id are one document: they stay if any of them is the
-    first of its group. Rows without doc_id stay only in groups where no row has one.
+    first of its group. Of a group in which no row has a doc_id, one row
+    stays; other rows without doc_id go.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = stored(groups.select(F.col("doc_id").alias("kept_id")).distinct(), "kept-ids")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    text = F.coalesce("text", F.lit(""))
+    known = docs.where("doc_id is not null")
+    groups = simhash_groups(docs.select("doc_id", "text"), shingle_words, max_distance)
+    kept = stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct(), "kept-ids")
+    first = known.join(kept, known["doc_id"] == kept["kept_id"], "left_semi")
+    unknown = stored(docs.where("doc_id is null"), "documents-without-id")
+    if unknown.isEmpty():
+        return first
+    # Texts stand in for the ids that are missing, after all real ones.
+    name = F.when(F.col("doc_id").isNull(), F.concat(F.lit("1"), F.sha2(text, 256))).otherwise("0")
+    named = simhash_groups(docs.select(name.alias("doc_id"), "text"), shingle_words, max_distance)
+    alone = named.where("doc_id = component_id and doc_id != '0'").select(F.col("doc_id").alias("kept_id")).distinct()
+    ones = unknown.join(alone, F.concat(F.lit("1"), F.sha2(text, 256)) == F.col("kept_id"), "left_semi")
+    return first.unionByName(ones.dropDuplicates(["text"]))
