@@ -17,7 +17,7 @@ from cohortkit.functions.text import fill_template as _fill_template
 from cohortkit.functions.text import folder_label as _folder_label
 from cohortkit.operators.ordinal import positions
 from cohortkit.operators.store import stored
-from cohortkit.plans import allocation, audits, collection, corrections, participation, posts, records, roster, submissions
+from cohortkit.plans import allocation, audits, collection, corrections, handles, history, participation, posts, records, roster, submissions
 from cohortkit.sources import sinks
 from cohortkit.sources.tables import Tables
 
@@ -259,6 +259,11 @@ def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return audits.late_arrivals(posts.current_posts(posts.with_body_digests(t.posts)), t.topics, t.posts)
 
 
+def late_rewrites(spark: SparkSession, root: str) -> DataFrame:
+    """Credits whose text was written or replaced only after the deadline."""
+    return history.late_rewrites(_listed_digests(spark, root), _t(spark, root).posts)
+
+
 def roster_coverage_per_topic(spark: SparkSession, root: str) -> DataFrame:
     """Per listed topic: share of named roster handles that posted in time."""
     t = _t(spark, root)
@@ -426,6 +431,20 @@ def ingest_gradesheet(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def gradesheet_handles(spark: SparkSession, root: str) -> DataFrame:
+    """Gradesheet logins that match nothing, repaired where it is clear which one is meant.
+
+    The repaired sheet is written in its old row order, and the rows that a person
+    must settle as a table of their own, ``to_settle``.
+    """
+    t = _t(spark, root)
+    out = config.output_dir(spark, "gradesheet_handles", root)
+    handles.repaired_handles(t.gradesheet, t.roster, t.posts, t.listing).orderBy("row_key").write.mode("overwrite").parquet(f"{out}/sheet")
+    sheet = spark.read.parquet(f"{out}/sheet")
+    sheet.where("status in ('unsure', 'open')").write.mode("overwrite").parquet(f"{out}/to_settle")
+    return sheet
+
+
 def folder_label(spark: SparkSession, root: str) -> DataFrame:
     """Each gradesheet row's folder label."""
     g = submissions.indexed_gradesheet(_t(spark, root).gradesheet)
@@ -590,6 +609,16 @@ def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_posts_table(spark, f"{out}/posts")
 
 
+def post_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each post with the time in which it was current, written as a table.
+
+    Rows that land later are added with :func:`cohortkit.plans.history.extended_history`.
+    """
+    out = config.output_dir(spark, "post_history", root)
+    history.post_history(_t(spark, root).posts).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 # ------------------------------------------------------- column operators
 
 

@@ -20,6 +20,7 @@ from cohortkit.functions.dates import slot_date
 from cohortkit.functions.text import schedule_line
 from cohortkit.operators.ordinal import positions
 from cohortkit.operators.shuffle import deal, seeded_order
+from cohortkit.operators.store import stored
 
 
 SCHEDULE_COLUMNS = ["course", "slot_idx", "slot_date", "seat", "member_id", "name"]
@@ -155,6 +156,49 @@ def reschedule(
     )
 
 
+def fit_newcomers(
+    saved: DataFrame, members: DataFrame, slots: DataFrame, limit: int = SLOT_LIMIT
+) -> tuple[DataFrame, DataFrame]:
+    """A saved schedule for the ``members`` that a course has now, without moving anyone.
+
+    Members of the saved schedule keep their slot, and those who are gone free
+    theirs. Newcomers come in order of member_id, and each takes the slot with the
+    fewest members at that moment, the later one if tied. Taken one after another
+    they fill the lowest levels first, so all places that could be taken are listed
+    by level and dealt in that order at once.
+
+    Returns the schedule with a flag ``joined``, and the courses with newcomers that
+    can't take them, with the reason. A course without a saved schedule gets none.
+    """
+    places = saved.select("course", "member_id", "slot_idx")
+    load = slot_load(members, slots).where("n_members > 0").join(saved.select("course").distinct().withColumn("saved", F.lit(True)), "course", "left")
+    reason = (
+        F.when(F.col("saved").isNull(), "no saved schedule")
+        .when(F.col("n_slots") == 0, "no slots")
+        .when(F.col("ratio") > limit, f"more than {limit} members per slot")
+    )
+    load = stored(load.select("course", "n_members", "n_slots", reason.alias("reason")), "slot-load")
+    now = members.select("course", "member_id", "name").join(places, ["course", "member_id"], "left")
+    open_courses = load.where("reason is null").select("course", F.floor((F.col("n_members") - 1) / F.col("n_slots")).alias("top"))
+    taken = stored(now.join(open_courses.select("course"), "course", "left_semi"), "kept-places")
+    counts = taken.where("slot_idx is not null").groupBy("course", "slot_idx").agg(F.count(F.lit(1)).alias("level"))
+    room = (
+        slots.select("course", "slot_idx").join(open_courses, "course").join(counts, ["course", "slot_idx"], "left")
+        .withColumn("level", F.coalesce("level", F.lit(0))).where("level <= top")
+        .withColumn("level", F.explode(F.sequence("level", "top")))
+    )
+    by_level = Window.partitionBy("course").orderBy("level", F.desc("slot_idx"))
+    by_id = Window.partitionBy("course").orderBy("member_id")
+    free = room.select("course", F.col("slot_idx").alias("free_idx"), F.row_number().over(by_level).alias("turn"))
+    new = taken.where("slot_idx is null").drop("slot_idx").withColumn("turn", F.row_number().over(by_id)).join(free, ["course", "turn"])
+    placed = taken.where("slot_idx is not null").withColumn("joined", F.lit(False)).unionByName(
+        new.select("course", "member_id", "name", F.col("free_idx").alias("slot_idx"), F.lit(True).alias("joined"))
+    )
+    schedule = placed.join(dated_slots(slots), ["course", "slot_idx"]).select("course", "member_id", "name", "slot_idx", "slot_date", "joined")
+    newcomers = now.where("slot_idx is null").groupBy("course").agg(F.count(F.lit(1)).alias("newcomers"))
+    return schedule, load.where("reason is not null").join(newcomers, "course")
+
+
 def round_robin(members: DataFrame, slots: DataFrame) -> DataFrame:
     """Members in recorded order dealt to the k groups of their course."""
     k = slots.groupBy("course").agg(F.count(F.lit(1)).alias("k")).where("k >= 1")

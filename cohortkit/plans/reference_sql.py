@@ -639,6 +639,79 @@ FROM gradesheet_rows g LEFT JOIN topics t ON t.row_key = g.row_key LEFT JOIN wor
 """
 
 
+_VERSION_ORDER = """
+      ORDER BY updated_at DESC, fetched_at DESC, topic DESC NULLS LAST, username DESC NULLS LAST, userid DESC NULLS LAST,
+               created_at DESC NULLS LAST, title DESC NULLS LAST, sha256(body) DESC NULLS LAST"""
+
+POST_HISTORY = f"""
+WITH landed AS (
+  SELECT DISTINCT post_id, updated_at, fetched_at, topic, "user".login AS username, "user".id AS userid, created_at, title, body FROM discussion_posts
+), moments AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY post_id, fetched_at {_VERSION_ORDER}) AS rn FROM landed) WHERE rn = 1
+), current AS (
+  SELECT * FROM moments m
+  WHERE NOT EXISTS (SELECT 1 FROM moments b WHERE b.post_id = m.post_id AND b.fetched_at < m.fetched_at AND b.updated_at > m.updated_at)
+), changes AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER w AS n, lag(row(topic, username, userid, title, body, created_at, updated_at)) OVER w AS before
+    FROM current WINDOW w AS (PARTITION BY post_id ORDER BY fetched_at))
+  WHERE n = 1 OR before IS DISTINCT FROM row(topic, username, userid, title, body, created_at, updated_at)
+)
+SELECT post_id, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY post_id ORDER BY fetched_at) AS valid_to,
+       topic, username, userid, title, body, created_at, updated_at
+FROM changes
+"""
+
+LATE_REWRITES = _with(CURRENT_POSTS, LISTED, FIRST_POSTS) + f""",
+versions AS (
+  SELECT post_id, title, body, updated_at, fetched_at, try_cast(left(updated_at, 10) AS DATE) AS updated_on FROM discussion_posts
+), then_ AS (
+  SELECT * FROM (
+    SELECT v.*, row_number() OVER (PARTITION BY fp.post_id ORDER BY v.updated_at DESC, v.fetched_at DESC, v.title DESC, v.body DESC NULLS LAST) AS rn
+    FROM fp JOIN versions v ON v.post_id = fp.post_id AND v.updated_on <= fp.cutoff)
+  WHERE rn = 1
+)
+SELECT topic, username, userid, fp.post_id, cutoff, CASE WHEN t.post_id IS NULL THEN 'unseen' ELSE 'rewritten' END AS change,
+       t.body AS body_then, fp.body AS body_now
+FROM fp LEFT JOIN then_ t ON t.post_id = fp.post_id
+WHERE cutoff IS NOT NULL AND {ON_TIME} AND NOT coalesce(try_cast(left(fp.updated_at, 10) AS DATE) <= cutoff, false)
+  AND (t.post_id IS NULL OR t.title IS DISTINCT FROM fp.title OR t.body IS DISTINCT FROM fp.body)
+"""
+
+
+def _loose(col: str) -> str:
+    trimmed = f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"CASE WHEN {trimmed} <> 'NA' THEN nullif(lower(regexp_replace(regexp_replace({trimmed}, '^@', ''), '^.*/', '', 's')), '') END"
+
+
+def _name_key(col: str) -> str:
+    turned = f"CASE WHEN contains({col}, ',') THEN substr({col}, strpos({col}, ',') + 1) || ' ' || left({col}, strpos({col}, ',') - 1) ELSE {col} END"
+    words = f"list_filter(regexp_split_to_array({turned}, '{_WS}+'), lambda x: x <> '')"
+    return f"CASE WHEN len({words}) > 0 THEN lower({words}[1] || ' ' || {words}[-1]) END"
+
+
+GRADESHEET_HANDLES = f"""
+WITH live AS (
+  SELECT "user".login AS login FROM discussion_posts WHERE "user".login IS NOT NULL UNION SELECT name FROM folder_listing WHERE is_dir
+), spare AS (
+  SELECT login, {_loose('login')} AS loose FROM live WHERE login NOT IN (SELECT github_handle FROM gradesheet_rows WHERE github_handle IS NOT NULL)
+), pairs AS (
+  SELECT row_key, login FROM gradesheet_rows JOIN spare ON loose = {_loose('github_handle')}
+  UNION
+  SELECT row_key, login FROM gradesheet_rows
+  JOIN roster_responses ON {_name_key('fullname')} = {_name_key('full_name')} JOIN spare ON loose = {_loose('username')}
+), found AS (
+  SELECT row_key, count(*) AS n, min(login) AS login FROM pairs GROUP BY row_key
+), judged AS (
+  SELECT g.*, f.login,
+         CASE WHEN github_handle IN (SELECT login FROM live) THEN 'kept'
+              WHEN n = 1 AND (SELECT count(*) FROM pairs p WHERE p.login = f.login) = 1 THEN 'repaired'
+              WHEN n >= 1 THEN 'unsure' ELSE 'open' END AS status
+  FROM gradesheet_rows g LEFT JOIN found f ON f.row_key = g.row_key
+)
+SELECT row_key, full_name, github_handle, CASE WHEN status = 'repaired' THEN login ELSE github_handle END AS new_handle, status FROM judged
+"""
+
 QUERIES: dict[str, str] = {
     "posts_per_week": POSTS_PER_WEEK,
     "handle_reconciliation": HANDLE_RECONCILIATION,
@@ -706,4 +779,7 @@ QUERIES: dict[str, str] = {
     "collection_manifest": COLLECTION_MANIFEST,
     "pending_submissions": PENDING_SUBMISSIONS,
     "collection_progress": COLLECTION_PROGRESS,
+    "post_history": POST_HISTORY,
+    "late_rewrites": LATE_REWRITES,
+    "gradesheet_handles": GRADESHEET_HANDLES,
 }
