@@ -9,7 +9,7 @@ overwrite mode, and return the result read back from what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit import config
@@ -17,7 +17,7 @@ from cohortkit.functions.text import fill_template as _fill_template
 from cohortkit.functions.text import folder_label as _folder_label
 from cohortkit.operators.ordinal import positions
 from cohortkit.operators.store import stored
-from cohortkit.plans import allocation, audits, collection, corrections, handles, history, participation, posts, records, roster, submissions
+from cohortkit.plans import allocation, audits, collection, corrections, erasure, handles, history, participation, posts, records, roster, submissions
 from cohortkit.sources import sinks
 from cohortkit.sources.tables import Tables
 
@@ -445,6 +445,30 @@ def gradesheet_handles(spark: SparkSession, root: str) -> DataFrame:
     return sheet
 
 
+def erase_students(spark: SparkSession, root: str, requests: Column) -> DataFrame:
+    """Personal data removed on request, counted per gradesheet row and table.
+
+    ``requests`` is a condition that the requesting students' gradesheet rows meet. All five tables are written without the removed data, then searched for it
+    again; what is found fails the job. ``to_settle`` has the requests whose login
+    is unclear, for a person to look at.
+    """
+    t = _t(spark, root)
+    sheet = handles.repaired_handles(t.gradesheet, t.roster, t.posts, t.listing).where(requests)
+    labels = submissions.labelled_gradesheet(t.gradesheet).select("row_key", "label")
+    named = sheet.join(labels, "row_key").select("row_key", F.col("new_handle").alias("login"), "label", "status")
+    work = erasure.Erasure(named, {name: getattr(t, name) for name in erasure.TABLES})
+    out = config.output_dir(spark, "erase_students", root)
+    work.removed().write.mode("overwrite").parquet(f"{out}/removed")
+    for name, rows in work.remaining().items():
+        rows.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    work.requests.where("status in ('unsure', 'open')").write.mode("overwrite").parquet(f"{out}/to_settle")
+    written = {name: getattr(_t(spark, out), name) for name in erasure.TABLES}
+    left = work.left_in(written)
+    if not left.isEmpty():
+        raise RuntimeError(f"personal data left in {sorted(r['table_name'] for r in left.select('table_name').distinct().collect())}")
+    return spark.read.parquet(f"{out}/removed")
+
+
 def folder_label(spark: SparkSession, root: str) -> DataFrame:
     """Each gradesheet row's folder label."""
     g = submissions.indexed_gradesheet(_t(spark, root).gradesheet)

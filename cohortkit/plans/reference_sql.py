@@ -679,7 +679,7 @@ WHERE cutoff IS NOT NULL AND {ON_TIME} AND NOT coalesce(try_cast(left(fp.updated
 """
 
 
-def _loose(col: str) -> str:
+def loose(col: str) -> str:
     trimmed = f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
     return f"CASE WHEN {trimmed} <> 'NA' THEN nullif(lower(regexp_replace(regexp_replace({trimmed}, '^@', ''), '^.*/', '', 's')), '') END"
 
@@ -694,12 +694,12 @@ GRADESHEET_HANDLES = f"""
 WITH live AS (
   SELECT "user".login AS login FROM discussion_posts WHERE "user".login IS NOT NULL UNION SELECT name FROM folder_listing WHERE is_dir
 ), spare AS (
-  SELECT login, {_loose('login')} AS loose FROM live WHERE login NOT IN (SELECT github_handle FROM gradesheet_rows WHERE github_handle IS NOT NULL)
+  SELECT login, {loose('login')} AS loose FROM live WHERE login NOT IN (SELECT github_handle FROM gradesheet_rows WHERE github_handle IS NOT NULL)
 ), pairs AS (
-  SELECT row_key, login FROM gradesheet_rows JOIN spare ON loose = {_loose('github_handle')}
+  SELECT row_key, login FROM gradesheet_rows JOIN spare ON loose = {loose('github_handle')}
   UNION
   SELECT row_key, login FROM gradesheet_rows
-  JOIN roster_responses ON {_name_key('fullname')} = {_name_key('full_name')} JOIN spare ON loose = {_loose('username')}
+  JOIN roster_responses ON {_name_key('fullname')} = {_name_key('full_name')} JOIN spare ON loose = {loose('username')}
 ), found AS (
   SELECT row_key, count(*) AS n, min(login) AS login FROM pairs GROUP BY row_key
 ), judged AS (
