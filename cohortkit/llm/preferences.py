@@ -4,6 +4,10 @@ The prompt is the longest prefix of turns that both conversations share,
 rendered once. What follows in each is its completion, as segments of text
 that say whether they are trained on: what assistants say and the mark that
 ends it are; role headers and other roles' turns are masked.
+
+Text can't forge a turn: a bracket and bar that would open or close a marker get
+a backslash between them, and one more where there are some already, so
+``unescaped`` gives back the text exactly.
 """
 
 from __future__ import annotations
@@ -15,12 +19,24 @@ SEGMENTS_TYPE = "array<struct<text:string,trained:boolean>>"
 END_OF_TURN = "<|end|>\n"
 
 
+def escaped(text: Column) -> Column:
+    """``text`` without anything that reads as a marker's beginning or end."""
+    opened = F.regexp_replace(text, r"<(\\*)(?=\|)", r"<\\$1")
+    return F.regexp_replace(opened, r"\|(\\*)(?=>)", r"|\\$1")
+
+
+def unescaped(text: Column) -> Column:
+    """The text that ``escaped`` was given."""
+    closed = F.regexp_replace(text, r"\|\\(\\*)(?=>)", r"|$1")
+    return F.regexp_replace(closed, r"<\\(\\*)(?=\|)", r"<$1")
+
+
 def _header(turn: Column) -> Column:
-    return F.concat(F.lit("<|"), F.coalesce(turn["role"], F.lit("")), F.lit("|>\n"))
+    return F.concat(F.lit("<|"), escaped(F.coalesce(turn["role"], F.lit(""))), F.lit("|>\n"))
 
 
 def _content(turn: Column) -> Column:
-    return F.concat(F.coalesce(turn["text"], F.lit("")), F.lit(END_OF_TURN))
+    return F.concat(escaped(F.coalesce(turn["text"], F.lit(""))), F.lit(END_OF_TURN))
 
 
 def _segments(turns: Column) -> Column:

@@ -1,19 +1,21 @@
 """Reject unwanted documents: evidence in the text, with priors learnt per site.
 
-A document's evidence is the log-likelihood ratio of the first rule of a
-decision list that applies to it. The list is learnt from labelled documents:
-again and again the feature that explains most of the unwanted documents left,
-and hardly any others, becomes the next rule. Features are the words present
-and steps in a few measures of form (symbols, capitals, repeated words).
+A document's evidence is the log-likelihood ratio that a sparse logistic model
+gives for its whole text. Every word present counts, as do the stems of words, so
+that inflected and compound forms are known by their beginnings, and a few
+measures of form (symbols, capitals, repeated words).
 
 The prior comes from where the document was found, by hierarchical empirical
-Bayes: the unwanted share of each host is shrunk toward the global share, and
-that of each path toward its host's, with a strength estimated from how much
-hosts really differ. Sparse sites so fall back on what is known above them.
+Bayes: the unwanted share of all documents is shrunk toward that of the labelled
+ones, each host's toward the global share, and each path's toward its host's, with
+a strength estimated from how much hosts really differ. Sparse sites so fall
+back on what is known above them. A document's own text is left out of the
+shares that make its prior, so it counts once.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -25,11 +27,14 @@ from pyspark.sql import functions as F
 from cohortkit.llm.words import plain_words
 from cohortkit.operators import stored
 
-# Labelled documents that the decision list is learnt from, chosen by a hash of their ids.
+# Labelled documents that the model is learnt from, chosen by a hash of their ids.
 TRAINING_ROWS = 10_000
-# A rule needs so many unwanted documents, and so large a share of unwanted ones.
+# A feature needs so many labelled documents to count.
 LEAST_SUPPORT = 3
-LEAST_PRECISION = 0.9
+# Weights that gain less than this in mean log-likelihood are 0; steps in which they are learnt.
+PENALTY, LEARNING_STEPS = 3e-4, 400
+# Bytes of a word's beginnings that are features.
+STEM_BYTES = (4, 6, 8)
 # Steps in which measures of form become features: at least 1/2, 1/4, ... of the text.
 FORM_STEPS = 7
 # Bounds of the prior's strength, in documents.
@@ -41,50 +46,68 @@ _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def features(text: str | None) -> set[int]:
-    """Signed 64-bit hashes of a text's words and of the steps its form reaches."""
+    """32-bit hashes of a text's words, their stems and the steps that its form reaches."""
     raw, words = (text or "").encode(), plain_words(text)
     names = set(words)
+    names |= {word[:size] for word in names for size in STEM_BYTES}
     shares = {
         b"symbols": (len(raw) - len(raw.translate(None, _SYMBOLS))) / max(1, len(raw)),
         b"capitals": (len(raw) - len(raw.translate(None, _CAPITALS))) / max(1, len(raw)),
         b"repeats": sum(a == b for a, b in zip(words, words[1:])) / max(1, len(words)),
     }
     names |= {b"%s >= 1/%d" % (name, 1 << k) for name, share in shares.items() for k in range(1, FORM_STEPS + 1) if share >= 0.5**k}
-    return set(np.array([xxhash.xxh64_intdigest(n) for n in names], "<u8").view("<i8").tolist())
+    return set(map(xxhash.xxh32_intdigest, names))
 
 
-class DecisionList(NamedTuple):
-    """Features in order with the evidence each gives, and the evidence if none is present."""
+class Model(NamedTuple):
+    """What each feature adds to the log odds of being unwanted."""
 
-    rules: dict[int, float]
-    otherwise: float
+    weights: dict[int, float]
+    intercept: float
     base: float  # log odds of being unwanted among the labelled documents
 
     def evidence(self, present: set[int]) -> float:
-        return next((x for feature, x in self.rules.items() if feature in present), self.otherwise)
-
-
-def learn(features: np.ndarray, sizes: np.ndarray, unwanted: np.ndarray) -> DecisionList:
-    """A decision list from the features of all documents, one after another, how many each has, and which are unwanted."""
-    known, column = np.unique(features, return_inverse=True)
-    row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    all_bad, all_good = unwanted.sum(), (~unwanted).sum()
-    left = np.ones(len(sizes), bool)
-    ratio = lambda bad, good: float(np.log((bad + 0.5) / (all_bad + 1)) - np.log((good + 0.5) / (all_good + 1)))
-    rules: dict[int, float] = {}
-    while True:
-        here = left[row]
-        bad = np.bincount(column[here & unwanted[row]], minlength=len(known))
-        good = np.bincount(column[here & ~unwanted[row]], minlength=len(known))
-        fit = np.where((bad >= LEAST_SUPPORT) & (bad >= LEAST_PRECISION * (bad + good)), bad - good, 0)
-        best = int(np.argmax(fit)) if fit.size else 0
-        if not fit.size or not fit[best]:
-            return DecisionList(rules, ratio((left & unwanted).sum(), (left & ~unwanted).sum()), float(np.log((all_bad + 0.5) / (all_good + 0.5))))
-        rules[int(known[best])] = ratio(bad[best], good[best])
-        left[row[column == best]] = False
-
-
-def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DecisionList:
+        return math.fsum(self.weights[f] for f in present & self.weights.keys()) + self.intercept - self.base
+
+
+def learn(features: np.ndarray, sizes: np.ndarray, unwanted: np.ndarray) -> Model:
+    """Fit the features of all documents, one after another, how many each has, and which are unwanted.
+
+    Logistic regression with an absolute-value penalty, by accelerated proximal gradient steps.
+    """
+    rows, base = len(sizes), float(np.log((unwanted.sum() + 0.5) / ((~unwanted).sum() + 0.5)))
+    known, column, support = np.unique(features, return_inverse=True, return_counts=True)
+    often = support >= LEAST_SUPPORT
+    if not often.any():
+        return Model({}, base, base)
+    row = np.repeat(np.arange(rows), sizes)[often[column]]
+    column = (np.cumsum(often) - 1)[column[often[column]]]
+    known = known[often]
+    total_by_row = lambda weights: np.bincount(row, weights[column], rows)
+    total_by_feature = lambda values: np.bincount(column, values[row], len(known))
+
+    direction = np.ones(len(known))
+    for _ in range(20):  # the largest curvature bounds the step
+        direction = total_by_feature(total_by_row(direction / np.linalg.norm(direction)))
+    step = 1 / (np.linalg.norm(direction) / 4 / rows + 1)
+
+    weights = ahead = np.zeros(len(known))
+    intercept = intercept_ahead = base
+    momentum = 1.0
+    for _ in range(LEARNING_STEPS):
+        error = 1 / (1 + np.exp(-(total_by_row(ahead) + intercept_ahead))) - unwanted
+        moved = ahead - step * total_by_feature(error) / rows
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - step * PENALTY, 0)
+        intercept_moved = intercept_ahead - step * error.mean()
+        following = (1 + math.sqrt(1 + 4 * momentum**2)) / 2
+        push = (momentum - 1) / following
+        ahead, intercept_ahead = moved + push * (moved - weights), intercept_moved + push * (intercept_moved - intercept)
+        weights, intercept, momentum = moved, intercept_moved, following
+    used = weights != 0
+    return Model(dict(zip(known[used].tolist(), weights[used].tolist())), float(intercept), base)
+
+
+def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Model:
     """Learn from ``docs(doc_id, text)`` with ``labels(doc_id, quality, toxic)``.
 
     Unwanted means quality 0 or toxic 1. Rows with neither label are no labels.
@@ -115,46 +138,58 @@ def _share(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def score(docs: DataFrame, model: DecisionList, host: str = "source", path: str = "lang") -> DataFrame:
-    """``docs`` with ``evidence``, ``prior``, ``posterior`` and ``rejected``.
-
-    ``posterior`` is the probability that the document is unwanted, and
-    ``rejected`` whether it is at least one half. Null and empty texts have no
-    features; null hosts and paths count as empty ones. Columns already named
-    like the new ones are replaced.
-    """
+def with_evidence(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` with the ``evidence`` in their ``text``; null and empty texts have no features."""
 
     @F.pandas_udf("double")
     def evidence_of(texts: pd.Series) -> pd.Series:
         return pd.Series([model.evidence(features(t)) for t in texts], dtype="float64")
 
-    site_host, site_path = F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
+    return docs.withColumn("evidence", evidence_of("text"))
+
+
+def with_posterior(docs: DataFrame, base: float, host: str = "source", path: str = "lang") -> DataFrame:
+    """``docs`` that have ``evidence`` with ``prior``, ``posterior`` and ``rejected``.
+
+    ``posterior`` is the probability that the document is unwanted, and
+    ``rejected`` whether it is at least one half. ``base`` is the model's. Null
+    hosts and paths count as empty ones. Columns already named like the new
+    ones are replaced. ``docs`` is read twice, so pass a stored table.
+    """
+    site_host, site_path, own = F.coalesce(docs[host], F.lit("")), F.coalesce(docs[path], F.lit("")), _share(docs["evidence"] + base)
     paths = stored(
-        docs.select(site_host.alias("site_host"), site_path.alias("site_path"), _share(evidence_of("text") + model.base).alias("share"))
-        .groupBy("site_host", "site_path")
-        .agg(F.sum("share").alias("unwanted"), F.count(F.lit(1)).alias("n")),
+        docs.groupBy(site_host.alias("site_host"), site_path.alias("site_path")).agg(F.sum(own).alias("path_unwanted"), F.count(F.lit(1)).alias("path_n")),
         "site-paths",
     )
-    hosts = paths.groupBy("site_host").agg(F.sum("unwanted").alias("host_unwanted"), F.sum("n").alias("host_n"))
+    hosts = stored(paths.groupBy("site_host").agg(F.sum("path_unwanted").alias("host_unwanted"), F.sum("path_n").alias("host_n")), "site-hosts")
+    share = F.col("host_unwanted") / F.col("host_n")
     seen = hosts.agg(
-        (F.sum("host_unwanted") / F.sum("host_n")).alias("mean"),
-        F.var_pop(F.col("host_unwanted") / F.col("host_n")).alias("spread"),
-        F.avg(1 / F.col("host_n")).alias("noise"),
+        F.coalesce(F.sum("host_unwanted"), F.lit(0.0)).alias("unwanted"),
+        F.coalesce(F.sum("host_n"), F.lit(0)).alias("n"),
+        F.coalesce(F.var_pop(share), F.lit(0.0)).alias("spread"),
+        F.coalesce(F.avg(1 / F.col("host_n")), F.lit(0.0)).alias("noise"),
     ).first()
-    mean = min(max(seen["mean"] or 0.0, 1e-4), 1 - 1e-4)
-    between = (seen["spread"] or 0.0) - mean * (1 - mean) * (seen["noise"] or 0.0)
+    mean = min(max(seen["unwanted"] / max(1, seen["n"]), 1e-4), 1 - 1e-4)
+    between = seen["spread"] - mean * (1 - mean) * seen["noise"]
     strength = min(max(mean * (1 - mean) / max(between, 1e-9) - 1, LEAST_STRENGTH), MOST_STRENGTH)
-    shrunk = lambda part, n, toward: (part + strength * toward) / (n + strength)
-    priors = stored(
-        paths.join(hosts, "site_host").select(
-            "site_host", "site_path", shrunk(F.col("unwanted"), F.col("n"), shrunk(F.col("host_unwanted"), F.col("host_n"), F.lit(mean))).alias("site_prior")
-        ),
-        "site-priors",
-    )
-    new = ("evidence", "prior", "posterior", "rejected")
+
+    def of_others(unwanted: Column, n: Column, toward: Column) -> Column:
+        return (F.greatest(unwanted - own, F.lit(0.0)) + strength * toward) / (n - 1 + strength)
+
+    labelled = 1 / (1 + math.exp(-base))
+    prior = of_others(F.lit(seen["unwanted"]), F.lit(seen["n"]), F.lit(labelled))
+    for level in ("host", "path"):
+        prior = of_others(F.col(f"sites.{level}_unwanted"), F.col(f"sites.{level}_n"), prior)
+    sites = paths.join(hosts, "site_host").select("site_host", "site_path", F.struct("path_unwanted", "path_n", "host_unwanted", "host_n").alias("sites"))
+    new = ("prior", "posterior", "rejected")
     return (
-        docs.join(priors, (F.coalesce(docs[host], F.lit("")) == priors["site_host"]) & (F.coalesce(docs[path], F.lit("")) == priors["site_path"]), "left")
-        .select(*[docs[c] for c in docs.columns if c.lower() not in new], evidence_of(docs["text"]).alias("evidence"), priors["site_prior"].alias("prior"))
+        docs.join(sites, (site_host == sites["site_host"]) & (site_path == sites["site_path"]), "left")
+        .select(*[docs[c] for c in docs.columns if c.lower() not in new], prior.alias("prior"))
         .withColumn("posterior", _share(_odds(F.col("prior")) + F.col("evidence")))
         .withColumn("rejected", F.col("posterior") >= REJECT_FROM)
     )
+
+
+def score(docs: DataFrame, model: Model, host: str = "source", path: str = "lang") -> DataFrame:
+    """``docs`` with ``evidence``, ``prior``, ``posterior`` and ``rejected``; each text is scored once."""
+    return with_posterior(stored(with_evidence(docs, model), "text-evidence"), model.base, host, path)

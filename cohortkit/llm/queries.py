@@ -90,14 +90,20 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is of low quality or toxic, and whether it is rejected."""
     docs = table(spark, folder, "documents")
-    scored = quality.score(docs, quality.fit(docs, table(spark, folder, "labels")))
-    return scored.select("doc_id", "source", "lang", "evidence", "prior", "posterior", "rejected")
+    model = quality.fit(docs, table(spark, folder, "labels"))
+    evidence = stored(quality.with_evidence(docs, model).select("doc_id", "source", "lang", "evidence"), "text-evidence")
+    return quality.with_posterior(evidence, model.base).select("doc_id", "source", "lang", "evidence", "prior", "posterior", "rejected")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds secrets, scanned into a new ledger."""
+    """Where each document holds secrets.
+
+    SECRET_LEDGER names the folder of a ledger that outlives the run: texts that
+    earlier runs scanned with the same rules aren't scanned again. Without it, the
+    ledger is new.
+    """
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    ledger = secret_scan.update_ledger(docs, run_dir(spark, "secret-ledger"))
+    ledger = secret_scan.update_ledger(docs, os.environ.get("SECRET_LEDGER") or run_dir(spark, "secret-ledger"))
     found = secret_scan.findings_by_document(docs, ledger)
     kinds = F.array(*[F.lit(r.kind) for r in secret_scan.RULES])
     base = 3  # assign, access and hex come first among the rules
