@@ -53,17 +53,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents in 16 shards of near equal bytes, words and rows; equal texts stay together."""
+    """Documents in 16 shards of near equal bytes, tokens and rows; equal texts stay together."""
     text = F.coalesce("text", F.lit(""))
-    sizes = table(spark, folder, "documents").select(
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    sizes = bpe.encode(docs, rank_file()).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.regexp_count(text, F.lit(r"\S+")).alias("n_words"),
+        bpe.token_count("token_ids").alias("n_tokens"),
         F.lit(1).alias("n_rows"),
         F.md5(text).alias("digest"),
     )
-    packed = sharding.pack(stored(sizes, "document-sizes"), "digest", ["size", "n_words", "n_rows"], ["doc_id", "digest"], SHARDS)
+    packed = sharding.pack(stored(sizes, "document-sizes"), "digest", ["size", "n_tokens", "n_rows"], ["doc_id", "digest"], SHARDS)
     return packed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -5,11 +5,12 @@ each goes to the shard where the dot product of that size with the shard's
 residual capacity is highest, the largest groups first. So a group that is
 heavy in bytes looks for room in bytes.
 
-Placing is sequential, so its input is made small whatever the number of
-documents: only groups over a fixed share of the whole, of which there can be
-only so many, are placed one by one; all others are first gathered by hash
-into a fixed number of bundles. A group too large for one shard is split into
-equal parts.
+Placing is sequential, so it works on size classes: groups whose sizes agree
+within a few percent in every dimension can take each other's place. For each
+class, the places of its groups are dealt out by the dot product, in a bounded
+number of portions; then the groups take them in order, wherever they are. The
+number of classes grows only with the logarithm of sizes, not with documents. A
+group too large for one shard is first split into equal parts.
 """
 
 from __future__ import annotations
@@ -20,24 +21,31 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import positions, stored
 
-# Groups over 1 / (shards * LARGE_PARTS) of any dimension's total are placed one by one.
-LARGE_PARTS = 64
-# Bundles of smaller groups per shard.
-BUNDLES_PER_SHARD = 256
+# Size classes for each doubling of a size.
+CLASSES_PER_DOUBLING = 16
+# A class is placed in at most this many portions for each shard.
+PORTIONS_PER_SHARD = 8
 # A group larger than a shard is split into this many parts for each shard that it fills.
 SPLIT_PARTS = 4
 
 
-def place(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each row of ``sizes`` (units by dimensions)."""
+def place(counts: np.ndarray, sizes: np.ndarray, shards: int) -> list[tuple[int, list[int]]]:
+    """For each class, how many groups make a portion and the shard of each portion.
+
+    ``counts`` are the groups of each class, ``sizes`` their summed sizes (classes by dimensions).
+    """
     totals = sizes.sum(axis=0)
-    units = sizes * shards / np.where(totals > 0, totals, 1)
+    units = sizes / counts[:, None] * shards / np.where(totals > 0, totals, 1)
     residual = np.ones((shards, sizes.shape[1]))
-    chosen = np.zeros(len(sizes), np.int64)
-    for i in np.argsort(-units.max(axis=1), kind="stable") if len(sizes) else ():
-        chosen[i] = np.argmax(residual @ units[i])
-        residual[chosen[i]] -= units[i]
-    return chosen
+    placed: list[tuple[int, list[int]]] = [(1, [])] * len(counts)
+    for i in np.argsort(-units.max(axis=1), kind="stable") if len(counts) else ():
+        left, portion, chosen = int(counts[i]), -(-int(counts[i]) // (shards * PORTIONS_PER_SHARD)), []
+        while left > 0:
+            chosen.append(int(np.argmax(residual @ units[i])))
+            residual[chosen[-1]] -= units[i] * min(left, portion)
+            left -= portion
+        placed[i] = (portion, chosen)
+    return placed
 
 
 def pack(docs: DataFrame, group: str, dimensions: list[str], order_by: list[str], shards: int = 16) -> DataFrame:
@@ -51,40 +59,35 @@ def pack(docs: DataFrame, group: str, dimensions: list[str], order_by: list[str]
     """
     spark = docs.sparkSession
     group_id = F.xxhash64(group, F.lit(1))
-    sums = [F.sum(F.coalesce(F.col(d), F.lit(0)).cast("double")).alias(f"size_{k}") for k, d in enumerate(dimensions)]
     names = [f"size_{k}" for k in range(len(dimensions))]
+    sums = [F.sum(F.coalesce(F.col(d), F.lit(0)).cast("double")).alias(n) for n, d in zip(names, dimensions)]
     groups = stored(docs.groupBy(group_id.alias("packed_group")).agg(*sums), "groups")
-    totals = np.array([x or 0.0 for x in groups.agg(*[F.sum(n) for n in names]).first()])
-
-    limits = [float(t) / (shards * LARGE_PARTS) for t in totals]
-    is_large = F.greatest(*[(F.col(n) > F.lit(x)).cast("int") for n, x in zip(names, limits)], F.lit(0)) == 1
-    bundle = F.pmod("packed_group", F.lit(shards * BUNDLES_PER_SHARD))
-    large = groups.where(is_large).orderBy("packed_group").collect()
-    bundles = groups.where(~is_large).groupBy(bundle.alias("bundle")).agg(*[F.sum(n).alias(n) for n in names]).orderBy("bundle").collect()
+    totals = [float(x or 0) for x in groups.agg(*[F.sum(n) for n in names]).first()]
 
-    units, keys = [], []
-    for row in large:
-        size = np.array(row[1:])
-        share = float(np.max(size * shards / np.where(totals > 0, totals, 1)))
-        parts = int(np.ceil(share * SPLIT_PARTS)) if share > 1 else 1
-        units += [size / parts] * parts
-        keys += [(row.packed_group, None, parts, part) for part in range(parts)]
-    units += [np.array(row[1:]) for row in bundles]
-    keys += [(None, row.bundle, 1, 0) for row in bundles]
-    chosen = place(np.array(units).reshape(-1, len(dimensions)), shards)
-    placed = [(*key, int(shard)) for key, shard in zip(keys, chosen)]
-
-    schema = "placed_group long, placed_bundle long, parts int, part int, shard int"
-    table = stored(spark.createDataFrame(placed, schema), "placed")
-    one_by_one = table.where("placed_group is not null").groupBy("placed_group").agg(
-        F.max("parts").alias("parts"), F.transform(F.sort_array(F.collect_list(F.struct("part", "shard"))), lambda x: x["shard"]).alias("part_shards")
+    share = F.greatest(*[F.col(n) * (shards / t if t else 0.0) for n, t in zip(names, totals)], F.lit(0.0))
+    parts = F.when(share > 1, F.ceil(share * SPLIT_PARTS)).otherwise(1).cast("int")
+    level = lambda size: F.when(size > 0, F.floor(F.log2(size) * CLASSES_PER_DOUBLING)).otherwise(-1)
+    units = (
+        groups.withColumn("parts", parts)
+        .select("packed_group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), *[(F.col(n) / F.col("parts")).alias(n) for n in names])
+        .withColumn("size_class", F.concat_ws(":", *[level(F.col(n)) for n in names]))
+    )
+    units = stored(units, "placed-units")
+    classes = units.groupBy("size_class").agg(F.count(F.lit(1)).alias("n"), *[F.sum(n).alias(n) for n in names]).orderBy("size_class").collect()
+    counts, sizes = np.array([c.n for c in classes], np.int64), np.array([c[2:] for c in classes], float).reshape(-1, len(names))
+    placed = [(c.size_class, *p) for c, p in zip(classes, place(counts, sizes, shards))]
+    places = stored(spark.createDataFrame(placed, "size_class string, portion long, portion_shards array<int>"), "class-places")
+    ordered = positions(units.select("packed_group", "part", "size_class"), [F.col("packed_group"), F.col("part")], ["size_class"], "place")
+    group_shards = (
+        ordered.join(places, "size_class")
+        .select("packed_group", "part", F.get("portion_shards", F.floor(F.col("place") / F.col("portion")).cast("int")).alias("shard"))
+        .groupBy("packed_group")
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct("part", "shard"))), lambda x: x["shard"]).alias("part_shards"))
     )
-    one_by_one, by_bundle = stored(one_by_one, "placed-groups"), stored(table.where("placed_bundle is not null").select("placed_bundle", F.col("shard").alias("bundle_shard")), "placed-bundles")
     others = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     sharded = (
         docs.select(F.struct(*others).alias("row"), group_id.alias("packed_group"), F.xxhash64(*order_by).alias("deal"))
-        .join(one_by_one, F.col("packed_group") == F.col("placed_group"), "left")
-        .join(by_bundle, bundle == F.col("placed_bundle"), "left")
-        .select("row.*", F.coalesce(F.get("part_shards", F.pmod("deal", "parts").cast("int")), "bundle_shard").alias("shard"))
+        .join(stored(group_shards, "group-shards"), "packed_group")
+        .select("row.*", F.get("part_shards", F.pmod("deal", F.size("part_shards")).cast("int")).alias("shard"))
     )
     return positions(sharded, [F.col(c) for c in order_by], ["shard"], "slot")
