@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.operators import stored
+
+# Bucket sizes that every task may hold; more are joined by merging.
+BROADCAST_BUCKETS = 100_000
+
 
 def paired_blocks(members: DataFrame, bucket: Sequence[str], row_id: str, block_rows: int) -> DataFrame:
     """Deal the rows of each bucket into blocks and pair the blocks.
@@ -19,8 +24,13 @@ def paired_blocks(members: DataFrame, bucket: Sequence[str], row_id: str, block_
     ``low = high`` of their block if not (there they also meet elsewhere; only
     count them where ``low = high``). No group holds more than about two
     blocks, however large the bucket.
+
+    The planner isn't left to choose the join: ``members`` often come from an
+    explode, after which it takes them for far fewer rows than they are, and
+    would send them all through the driver.
     """
-    sizes = members.groupBy(*bucket).agg(F.count(F.lit(1)).alias("bucket_rows")).where("bucket_rows > 1")
+    sizes = stored(members.groupBy(*bucket).agg(F.count(F.lit(1)).alias("bucket_rows")).where("bucket_rows > 1"), "bucket-sizes")
+    sizes = sizes.hint("broadcast" if sizes.count() <= BROADCAST_BUCKETS else "merge")
     blocks = F.ceil(F.col("bucket_rows") / block_rows)
     return (
         members.join(sizes, list(bucket))

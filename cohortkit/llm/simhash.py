@@ -107,6 +107,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 5, max_distance: int =
     )
     links = (
         paired_blocks(masked, ["table", "bucket"], "fingerprint", BLOCK_ROWS)
+        .repartition("table", "bucket", "low", "high")  # else one task may get all blocks of a large bucket
         .groupBy("table", "bucket", "low", "high")
         .agg(F.collect_list("fingerprint").alias("group"))
         .select(F.explode(links_of("group")).alias("link"))
