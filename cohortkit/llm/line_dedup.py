@@ -14,9 +14,9 @@ A line needs only one earlier match to go. So each line is first compared with
 the earliest line that shares a shingle with it, which settles most lines of a
 large group of variants; only those left are compared with all the others.
 
-Rarity is counted in a fixed number of hashed counters, over one line in
-``COUNTED_LINES`` of all texts. Any order that is the same for all lines gives the
-same result; a good one only saves comparisons.
+Rarity is counted over all lines of all texts, in a fixed number of hashed
+counters. Any order that is the same for all lines gives the same result; a good
+one only saves comparisons.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ from cohortkit.operators import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Counters of shingles, and one line in how many is counted.
-COUNTER_BITS, COUNTED_LINES = 16, 8
+# Bits of a shingle's hash that choose its counter.
+COUNTER_BITS = 16
 # Flags of the lines that need comparing: 8 MB, whatever the number of lines.
 FLAG_BITS = 26
 # Text that is hashed at once, in bytes; a longer line is hashed alone.
@@ -145,7 +145,7 @@ def _common(size_a: Column, size_b: Column) -> Column:
 
 
 class Counters:
-    """How many shingles of the counted lines fall to each counter."""
+    """How many shingles of the added lines fall to each counter."""
 
     def __init__(self) -> None:
         self.total, self.lines, self.size = np.zeros(1 << COUNTER_BITS, np.int64), [], 0
@@ -314,12 +314,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             for i, text in enumerate(batch["text"]):
                 for n, line in enumerate(plain_lines(text)):
                     if line:
-                        key = xxhash.xxh3_128_digest(line)
                         at.append(i)
                         numbers.append(n)
-                        keys.append(key)
-                        if key[0] % COUNTED_LINES == 0:
-                            counters.add(line)
+                        keys.append(xxhash.xxh3_128_digest(line))
+                        counters.add(line)
             out = batch[["doc_id", "digest"]].iloc[at].reset_index(drop=True)
             yield out.assign(number=numbers, line=keys, counter=None, n=None)
         counters.count()
