@@ -44,7 +44,7 @@ CHUNK_LINES = 1 << 12
 
 # Postings (a shingle, its line's key, its place) travel packed, in as many buckets of shingles.
 BUCKET_BITS = 10
-# Postings that are packed, or looked through, at once.
+# Postings that are looked through at once; a quarter of them is packed at once, as that takes more memory for each.
 ROUND_ROWS = 1 << 20
 
 _BASE, _STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
@@ -236,7 +236,7 @@ def similar_lines(docs: DataFrame, order: DataFrame, counts: np.ndarray) -> Data
                 place = np.arange(len(line)) - (np.cumsum(size) - size)[line]
                 short = place < (size - np.ceil(size * SIMILARITY - 1e-9) + 1)[line]
                 waiting.append(np.stack((shingle[short].view(np.int64), keys[line[short]].view(np.int64), size[line[short]] << 32 | place[short])))
-                if sum(w.shape[1] for w in waiting) >= ROUND_ROWS:
+                if sum(w.shape[1] for w in waiting) >= ROUND_ROWS // 4:
                     yield packed_postings(waiting)
                     waiting.clear()
         if waiting:

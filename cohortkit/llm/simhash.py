@@ -31,6 +31,8 @@ BITS = 64
 HASH_SEED = 42
 # Fingerprints compared in one go; larger buckets are split into pairs of blocks.
 BLOCK_ROWS = 8192
+# Fingerprints that one task looks up in all tables, which bounds the buckets that it counts.
+TASK_PRINTS = 1 << 14
 # Shingles whose bits are counted at once, which bounds the memory of a very long text.
 COUNT_ROWS = 1 << 16
 
@@ -101,7 +103,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 5, max_distance: int =
 
     marked = stored(docs.select("doc_id", prints_of("text").alias("fingerprint")), "fingerprints")
     prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    masked = prints.select(
+    # Fingerprints are so small that Spark would give them all to one task, and each becomes a row per table.
+    masked = prints.repartition(-(-marked.count() // TASK_PRINTS) or 1).select(
         "fingerprint",
         F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in covering_masks(max_distance)])).alias("table", "bucket"),
     )
@@ -132,8 +135,10 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = 5, max_distance: i
     text = F.coalesce("text", F.lit(""))
     known = docs.where("doc_id is not null")
     groups = simhash_groups(docs.select("doc_id", "text"), shingle_words, max_distance)
-    kept = stored(groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct(), "kept-ids")
-    first = known.join(kept, known["doc_id"] == kept["kept_id"], "left_semi")
+    # Few documents go, as a rule: looking those up leaves the texts where they are.
+    gone = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("gone_id")).agg(F.max(F.col("doc_id") == F.col("component_id")).alias("kept"))
+    gone = stored(gone.where("not kept").select("gone_id"), "dropped-ids")
+    first = known.join(gone, known["doc_id"] == gone["gone_id"], "left_anti")
     unknown = stored(docs.where("doc_id is null"), "documents-without-id")
     if unknown.isEmpty():
         return first
