@@ -8,6 +8,8 @@ with a Jaccard similarity of at least ``SIMILARITY``:
   looked up (prefix filter).
 * A shared shingle's places in the two orders, and the sizes of the sets, bound
   what they can have in common (positional and length filters).
+* Each set has a sketch of 256 bits. Every bit in which two sketches differ stands
+  for a shingle that only one set has, so too many rule a pair out (bitmap filter).
 * The pairs left are compared in full.
 
 A line needs only one earlier match to go. So each line is first compared with
@@ -22,11 +24,13 @@ one only saves comparisons.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators import stored
@@ -47,6 +51,9 @@ BUCKET_BITS = 10
 # Postings that are looked through at once; a quarter of them is packed at once, as that takes more memory for each.
 ROUND_ROWS = 1 << 20
 
+# Columns of a line's sketch, of 64 bits each.
+SKETCH = ("bits_0", "bits_1", "bits_2", "bits_3")
+
 _BASE, _STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
@@ -139,6 +146,12 @@ def _chunks(texts: pd.Series, seen: set[int], wanted: Callable[[int], bool]) ->
         yield lines, np.array(keys, np.uint64)
 
 
+def sketches(shingle: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """A bit for each of 256 groups of shingles, set if a line has one of them; lines begin at ``starts``."""
+    bit, word = np.uint64(1) << (shingle & np.uint64(63)), shingle >> np.uint64(6) & np.uint64(3)
+    return [np.bitwise_or.reduceat(np.where(word == w, bit, np.uint64(0)), starts).view(np.int64) for w in range(len(SKETCH))]
+
+
 def _common(size_a: Column, size_b: Column) -> Column:
     """Fewest shared shingles with which two sets of these sizes are similar enough."""
     return F.ceil((size_a + size_b) * SIMILARITY / (1 + SIMILARITY) - 1e-9)
@@ -255,44 +268,54 @@ def similar_lines(docs: DataFrame, order: DataFrame, counts: np.ndarray) -> Data
         for batch in batches:
             for lines, keys in _chunks(batch["text"], seen, lambda key: flags[key >> shift + 3] >> (key >> shift & 7) & 1):
                 line, shingle = shingles(lines)
-                groups = np.split(shingle.view(np.int64), np.flatnonzero(np.diff(line)) + 1)
-                yield pd.DataFrame({"key": keys.view(np.int64), "line": [xxhash.xxh3_128_digest(x) for x in lines], "shingles": [np.unique(g) for g in groups]})
-
-    known = (
-        docs.select("text")
-        .mapInPandas(sets, "key long, line binary, shingles array<long>")
-        .join(shared.select("key").distinct(), "key", "left_semi")
-        .dropDuplicates(["key", "line"])
-    )
-    known = stored(known.join(order, "line"), "compared-lines")
+                starts = np.flatnonzero(np.diff(line, prepend=-1))
+                yield pd.DataFrame({
+                    "key": keys.view(np.int64), "line": [xxhash.xxh3_128_digest(x) for x in lines],
+                    **dict(zip(SKETCH, sketches(shingle, starts))), "shingles": np.split(shingle.view(np.int64), starts[1:]),
+                })
+
+    bits = ", ".join(f"{word} long" for word in SKETCH)
+    lines = stored(docs.select("text").mapInPandas(sets, f"key long, line binary, {bits}, shingles array<long>"), "line-shingles")
+    known = lines.drop("shingles").dropDuplicates(["line"]).join(order, "line")
     size, place = F.shiftright("size_and_place", 32).alias("size"), F.col("size_and_place").bitwiseAND(F.lit((1 << 32) - 1)).alias("place")
-    places = shared.select("shingle", "key", size, place).join(known.select("key", "line", "first"), "key")
+    places = shared.select("shingle", "key", size, place).join(known, "key").drop("key")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        a, b = (known.select(F.col("line").alias(n), F.col("shingles").alias(f"{n}_set")) for n in ("later", "earlier"))
+        pairs = stored(pairs.distinct(), "likely-pairs")
+        either = pairs.select(F.explode(F.array("later", "earlier")).alias("line")).distinct()
+        compared = lines.select("line", "shingles").join(either, "line", "left_semi").dropDuplicates(["line"])
+        compared = stored(compared.select("line", F.array_distinct("shingles").alias("shingles")), "compared-lines")
+        a, b = (compared.select(F.col("line").alias(n), F.col("shingles").alias(f"{n}_set")) for n in ("later", "earlier"))
         both = F.size(F.array_intersect("later_set", "earlier_set"))
         return (
-            pairs.distinct().join(a, "later").join(b, "earlier")
+            pairs.join(a, "later").join(b, "earlier")
             .where(both >= _common(F.size("later_set"), F.size("earlier_set")))
             .select(F.col("later").alias("line"))
             .distinct()
         )
 
-    def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        x, y = later.alias("x"), earlier.alias("y")
-        rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    def likely(x: str, y: str) -> Column:
+        """Whether lines that share a shingle may be similar, and the second is the earlier one."""
+        size_x, size_y = F.col(f"{x}.size"), F.col(f"{y}.size")
+        common, rest = _common(size_x, size_y), F.least(size_x - F.col(f"{x}.place"), size_y - F.col(f"{y}.place"))
+        differing = reduce(add, [F.bit_count(F.col(f"{x}.{word}").bitwiseXOR(F.col(f"{y}.{word}"))) for word in SKETCH])
         return (
-            x.join(y, F.col("x.shingle") == F.col("y.shingle"))
-            .where(F.col("y.first") < F.col("x.first"))
-            .where(F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * SIMILARITY - 1e-9)
-            .where(rest >= _common(F.col("x.size"), F.col("y.size")))
-            .select(F.col("x.line").alias("later"), F.col("y.line").alias("earlier"))
+            (F.col(f"{y}.first") < F.col(f"{x}.first"))
+            & (F.least(size_x, size_y) >= F.greatest(size_x, size_y) * SIMILARITY - 1e-9)
+            & (rest >= common)
+            & (differing <= size_x + size_y - 2 * common)
         )
 
+    sharing = Window.partitionBy("shingle")
+    posting = F.struct("first", "line", "size", "place", *SKETCH)
+    places = places.select("shingle", posting.alias("x")).select("*", F.min("x").over(sharing).alias("y"), F.count(F.lit(1)).over(sharing).alias("n"))
+    places = places.select("shingle", "x.*", F.when(likely("x", "y"), F.col("y.line")).alias("earliest"), ((F.col("n") > 2) & (F.col("x.first") != F.col("y.first"))).alias("has_others"))
     places = stored(places, "placed-shingles")
-    earliest = places.groupBy("shingle").agg(F.min(F.struct("first", "line", "size", "place")).alias("e")).select("shingle", "e.*")
-    settled = stored(similar(pairs(places, earliest)), "similar-lines")
-    others = stored(similar(pairs(places.join(settled, "line", "left_anti"), places)), "similar-lines")
+    settled = stored(similar(places.where("earliest is not null").select(F.col("line").alias("later"), F.col("earliest").alias("earlier"))), "similar-lines")
+    rest = places.where("has_others").drop("earliest", "has_others")  # the earliest of each shingle have been compared with all
+    x, y = rest.join(settled, "line", "left_anti").alias("x"), rest.alias("y")
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & likely("x", "y"))
+    others = stored(similar(pairs.select(F.col("x.line").alias("later"), F.col("y.line").alias("earlier"))), "similar-lines")
     return settled.unionByName(others)
 
 
