@@ -3,7 +3,9 @@
 A document's evidence is the log-likelihood ratio that a sparse logistic model
 gives for its whole text. Every word present counts, as do the stems of words, so
 that inflected and compound forms are known by their beginnings, and a few
-measures of form (symbols, capitals, repeated words).
+measures of form (symbols, capitals, repeated words). Every labelled document is
+learnt from: they are dealt into parts of bounded size, each part gives a model,
+and the mean of these models is used.
 
 The prior comes from where the document was found, by hierarchical empirical
 Bayes: the unwanted share of all documents is shrunk toward that of the labelled
@@ -20,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.words import plain_words
 from cohortkit.operators import stored
 
-# Labelled documents that the model is learnt from, chosen by a hash of their ids.
+# Labelled documents that one task learns from, about; so many parts as that needs are learnt from in parallel.
 TRAINING_ROWS = 10_000
 # A feature needs so many labelled documents to count.
 LEAST_SUPPORT = 3
@@ -70,12 +73,16 @@ class Model(NamedTuple):
         return math.fsum(self.weights[f] for f in present & self.weights.keys()) + self.intercept - self.base
 
 
+def _log_odds(unwanted: int, rows: int) -> float:
+    return float(np.log((unwanted + 0.5) / (rows - unwanted + 0.5)))
+
+
 def learn(features: np.ndarray, sizes: np.ndarray, unwanted: np.ndarray) -> Model:
     """Fit the features of all documents, one after another, how many each has, and which are unwanted.
 
     Logistic regression with an absolute-value penalty, by accelerated proximal gradient steps.
     """
-    rows, base = len(sizes), float(np.log((unwanted.sum() + 0.5) / ((~unwanted).sum() + 0.5)))
+    rows, base = len(sizes), _log_odds(unwanted.sum(), len(sizes))
     known, column, support = np.unique(features, return_inverse=True, return_counts=True)
     often = support >= LEAST_SUPPORT
     if not often.any():
@@ -108,26 +115,34 @@ def learn(features: np.ndarray, sizes: np.ndarray, unwanted: np.ndarray) -> Mode
 
 
 def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Model:
-    """Learn from ``docs(doc_id, text)`` with ``labels(doc_id, quality, toxic)``.
+    """Learn from all ``docs(doc_id, text)`` that have ``labels(doc_id, quality, toxic)``.
 
     Unwanted means quality 0 or toxic 1. Rows with neither label are no labels.
+    ``training_rows`` is about how many documents a part has; weights are the
+    means over all parts, by their numbers of documents.
     """
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<int>")
     def features_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(features(t)) for t in texts], dtype=object)
+        return pd.Series([np.array(list(features(t)), np.uint32).view(np.int32) for t in texts], dtype=object)
 
     unwanted = F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))
-    sample = (
-        labels.where("doc_id is not null and coalesce(quality, toxic) is not null")
-        .select("doc_id", unwanted.alias("unwanted"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(training_rows)
-    )
-    texts = docs.select("doc_id", "text").join(stored(sample, "training-labels"), "doc_id")
-    rows = texts.select("unwanted", features_of("text").alias("features")).limit(training_rows).toArrow().combine_chunks()
-    lists = rows["features"].combine_chunks()
-    return learn(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), rows["unwanted"].to_numpy().astype(bool))
+    labelled = labels.where("doc_id is not null and coalesce(quality, toxic) is not null").select("doc_id", unwanted.alias("unwanted"))
+    texts = docs.select("doc_id", "text").join(labelled, "doc_id")
+    total, n_unwanted = texts.agg(F.count(F.lit(1)), F.coalesce(F.count_if("unwanted"), F.lit(0))).first()
+    base = _log_odds(n_unwanted, total)
+
+    def learn_part(part: pa.Table) -> pa.Table:
+        lists = part["features"].combine_chunks()
+        model = learn(lists.flatten().to_numpy().view(np.uint32), lists.value_lengths().to_numpy(), part["unwanted"].to_numpy().astype(bool))
+        weights = np.array([model.intercept, *model.weights.values()]) * (part.num_rows / total)
+        return pa.table({"feature": pa.array([None, *model.weights], pa.int64()), "weight": weights})
+
+    parts = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, -(-total // training_rows)))).alias("part"), "unwanted", features_of("text").alias("features"))
+    learnt = stored(parts.groupBy("part").applyInArrow(learn_part, "feature long, weight double").groupBy("feature").agg(F.sum("weight").alias("weight")), "learnt-weights")
+    found = learnt.toArrow()
+    weights = dict(zip(found["feature"].to_pylist(), found["weight"].to_pylist()))
+    return Model(weights, weights.pop(None, base), base)
 
 
 def _odds(p: Column) -> Column:
