@@ -18,6 +18,7 @@ shares that make its prior, so it counts once.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,8 @@ TRAINING_ROWS = 10_000
 LEAST_SUPPORT = 3
 # Weights that gain less than this in mean log-likelihood are 0; steps in which they are learnt.
 PENALTY, LEARNING_STEPS = 3e-4, 400
+# Numbers that are summed at once while learning.
+BLOCK = 1 << 16
 # Bytes of a word's beginnings that are features.
 STEM_BYTES = (4, 6, 8)
 # Steps in which measures of form become features: at least 1/2, 1/4, ... of the text.
@@ -77,6 +80,21 @@ def _log_odds(unwanted: int, rows: int) -> float:
     return float(np.log((unwanted + 0.5) / (rows - unwanted + 0.5)))
 
 
+def _totals(index: np.ndarray, sizes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Of values, the sums of ``values[index]`` over consecutive groups of these sizes, in blocks that stay in the processor's cache."""
+    filled = np.flatnonzero(sizes)
+    starts = (np.cumsum(sizes) - sizes)[filled]
+    cuts = np.flatnonzero(np.diff(starts // BLOCK, prepend=-1))
+    blocks = [(index[at[0] : end], at - at[0]) for at, end in zip(np.split(starts, cuts[1:]), [*starts[cuts[1:]], len(index)])]
+
+    def totals(values: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(sizes))
+        out[filled] = np.concatenate([np.add.reduceat(values[part], at) for part, at in blocks])
+        return out
+
+    return totals
+
+
 def learn(features: np.ndarray, sizes: np.ndarray, unwanted: np.ndarray) -> Model:
     """Fit the features of all documents, one after another, how many each has, and which are unwanted.
 
@@ -90,8 +108,8 @@ def learn(features: np.ndarray, sizes: np.ndarray, unwanted: np.ndarray) -> Mode
     row = np.repeat(np.arange(rows), sizes)[often[column]]
     column = (np.cumsum(often) - 1)[column[often[column]]]
     known = known[often]
-    total_by_row = lambda weights: np.bincount(row, weights[column], rows)
-    total_by_feature = lambda values: np.bincount(column, values[row], len(known))
+    total_by_row = _totals(column, np.bincount(row, minlength=rows))
+    total_by_feature = _totals(row[np.argsort(column, kind="stable")], np.bincount(column))
 
     direction = np.ones(len(known))
     for _ in range(20):  # the largest curvature bounds the step
