@@ -33,6 +33,8 @@ from cohortkit.operators import stored
 
 # Labelled documents that one task learns from, about; so many parts as that needs are learnt from in parallel.
 TRAINING_ROWS = 10_000
+# Rows of 64 marks each that tell which documents may have labels: 16 MB, whatever the number of labels.
+MARK_ROWS = 1 << 20
 # A feature needs so many labelled documents to count.
 LEAST_SUPPORT = 3
 # Weights that gain less than this in mean log-likelihood are 0; steps in which they are learnt.
@@ -132,12 +134,25 @@ def learn(features: np.ndarray, sizes: np.ndarray, unwanted: np.ndarray) -> Mode
     return Model(dict(zip(known[used].tolist(), weights[used].tolist())), float(intercept), base)
 
 
+def perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids(doc_id)``, and some others, without shuffling ``docs``.
+
+    Every id sets one of 64 marks in one of at most ``MARK_ROWS`` rows, which all tasks get.
+    """
+    mark = F.xxhash64("doc_id")
+    row, bit = F.shiftrightunsigned(mark, 6).bitwiseAND(F.lit(MARK_ROWS - 1)), mark.bitwiseAND(F.lit(63)).cast("int")
+    marks = ids.select(row.alias("mark_row"), bit.alias("bit")).groupBy("mark_row").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
+    return docs.withColumn("mark_row", row).join(F.broadcast(marks), "mark_row").where(F.getbit("marks", bit) == 1).select(*docs.columns)
+
+
 def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Model:
     """Learn from all ``docs(doc_id, text)`` that have ``labels(doc_id, quality, toxic)``.
 
     Unwanted means quality 0 or toxic 1. Rows with neither label are no labels.
     ``training_rows`` is about how many documents a part has; weights are the
-    means over all parts, by their numbers of documents.
+    means over all parts, by their numbers of documents. Texts stay where they
+    are: only the features of labelled documents are shuffled, once, and meet
+    their labels in the part that learns from them.
     """
 
     @F.pandas_udf("array<int>")
@@ -145,19 +160,24 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
         return pd.Series([np.array(list(features(t)), np.uint32).view(np.int32) for t in texts], dtype=object)
 
     unwanted = F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))
-    labelled = labels.where("doc_id is not null and coalesce(quality, toxic) is not null").select("doc_id", unwanted.alias("unwanted"))
-    texts = docs.select("doc_id", "text").join(labelled, "doc_id")
-    total, n_unwanted = texts.agg(F.count(F.lit(1)), F.coalesce(F.count_if("unwanted"), F.lit(0))).first()
+    doc_id = F.col("doc_id").cast("string").alias("doc_id")
+    labelled = labels.where("doc_id is not null and coalesce(quality, toxic) is not null").select(doc_id, unwanted.alias("unwanted"))
+    texts = docs.select(doc_id, "text")
+    total, n_unwanted = texts.join(labelled, "doc_id").agg(F.count(F.lit(1)), F.coalesce(F.count_if("unwanted"), F.lit(0))).first()
     base = _log_odds(n_unwanted, total)
 
-    def learn_part(part: pa.Table) -> pa.Table:
-        lists = part["features"].combine_chunks()
-        model = learn(lists.flatten().to_numpy().view(np.uint32), lists.value_lengths().to_numpy(), part["unwanted"].to_numpy().astype(bool))
-        weights = np.array([model.intercept, *model.weights.values()]) * (part.num_rows / total)
+    def learn_part(docs: pa.Table, labels: pa.Table) -> pa.Table:
+        rows = docs.select(["doc_id"]).append_column("row", pa.array(np.arange(docs.num_rows)))
+        rows = rows.join(labels.select(["doc_id", "unwanted"]), "doc_id", join_type="inner").sort_by("row")
+        lists = docs["features"].combine_chunks().take(rows["row"].combine_chunks())
+        model = learn(lists.flatten().to_numpy().view(np.uint32), lists.value_lengths().to_numpy(), rows["unwanted"].to_numpy().astype(bool))
+        weights = np.array([model.intercept, *model.weights.values()]) * (rows.num_rows / max(1, total))
         return pa.table({"feature": pa.array([None, *model.weights], pa.int64()), "weight": weights})
 
-    parts = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, -(-total // training_rows)))).alias("part"), "unwanted", features_of("text").alias("features"))
-    learnt = stored(parts.groupBy("part").applyInArrow(learn_part, "feature long, weight double").groupBy("feature").agg(F.sum("weight").alias("weight")), "learnt-weights")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, -(-total // training_rows)))).alias("part")
+    known = perhaps_among(texts, labelled).select(part, "doc_id", features_of("text").alias("features"))
+    parts = known.groupBy("part").cogroup(labelled.select(part, "doc_id", "unwanted").groupBy("part"))
+    learnt = stored(parts.applyInArrow(learn_part, "feature long, weight double").groupBy("feature").agg(F.sum("weight").alias("weight")), "learnt-weights")
     found = learnt.toArrow()
     weights = dict(zip(found["feature"].to_pylist(), found["weight"].to_pylist()))
     return Model(weights, weights.pop(None, base), base)
