@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.operators import stored
+from cohortkit.operators import perhaps_among, stored, with_marks
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -283,7 +283,8 @@ def similar_lines(docs: DataFrame, order: DataFrame, counts: np.ndarray) -> Data
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.distinct(), "likely-pairs")
         either = pairs.select(F.explode(F.array("later", "earlier")).alias("line")).distinct()
-        compared = lines.select("line", "shingles").join(either, "line", "left_semi").dropDuplicates(["line"])
+        either = stored(either, "lines-to-compare")
+        compared = perhaps_among(lines.select("line", "shingles"), either, ["line"]).join(either, "line", "left_semi").dropDuplicates(["line"])
         compared = stored(compared.select("line", F.array_distinct("shingles").alias("shingles")), "compared-lines")
         a, b = (compared.select(F.col("line").alias(n), F.col("shingles").alias(f"{n}_set")) for n in ("later", "earlier"))
         both = F.size(F.array_intersect("later_set", "earlier_set"))
@@ -358,17 +359,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     counts[known["counter"].to_numpy()] = known["n"].to_numpy()
     lines = found.where("line is not null").select("line", "place")
     order = stored(lines.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")), "distinct-lines")
-    near = similar_lines(texts, order.select("line", "first"), counts).withColumn("similar", F.lit(True))
-    suspects = stored(order.join(near, "line", "left").where("similar or times > 1").drop("times"), "suspected-lines")
+    near = similar_lines(texts, order.select("line", "first"), counts)
+    # Of a similar line every occurrence goes, of others all but the first; a line may be here for both reasons.
+    suspects = stored(order.where("times > 1").select("line", "first").unionByName(near.select("line", F.lit(None).cast(order.schema["first"].dataType).alias("first"))), "suspected-lines")
     gone = (
-        lines.join(suspects, "line")
-        .where(F.col("similar").isNotNull() | (F.col("place") != F.col("first")))
+        perhaps_among(lines, suspects, ["line"]).join(suspects, "line")
+        .where(F.col("first").isNull() | (F.col("place") != F.col("first")))
         .groupBy("place.doc_id", "place.digest")
         .agg(F.sort_array(F.collect_set("place.number")).alias("repeated"))
     )
+    gone = stored(gone.withColumnRenamed("digest", "text_digest"), "repeated-lines")
     others = [c for c in docs.columns if c.lower() not in ("n_lines", "repeated")]
-    rows = docs.select(F.struct(*others).alias("row"), docs["doc_id"].alias("id"), F.xxhash64("text").alias("text_digest"))
-    return rows.join(gone, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_digest") == F.col("digest")), "left").select(
+    rows = docs.select(F.struct(*others).alias("row"), "doc_id", F.xxhash64("text").alias("text_digest"))
+    # Only documents that may have repeated lines are shuffled to them.
+    rows = with_marks(rows, gone, ["doc_id", "text_digest"], "has_repeats")
+    same = rows["doc_id"].eqNullSafe(gone["doc_id"]) & (rows["text_digest"] == gone["text_digest"])
+    changed = rows.where("has_repeats").join(gone, same, "left").select("row", "repeated")
+    return changed.unionByName(rows.where("not has_repeats").select("row", F.lit(None).cast("array<int>").alias("repeated"))).select(
         "row.*",
         F.coalesce(F.size(F.split("row.text", "\n", -1)), F.lit(0)).alias("n_lines"),
         F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"),

@@ -29,12 +29,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.words import plain_words
-from cohortkit.operators import stored
+from cohortkit.operators import perhaps_among, stored
 
 # Labelled documents that one task learns from, about; so many parts as that needs are learnt from in parallel.
 TRAINING_ROWS = 10_000
-# Rows of 64 marks each that tell which documents may have labels: 16 MB, whatever the number of labels.
-MARK_ROWS = 1 << 20
 # A feature needs so many labelled documents to count.
 LEAST_SUPPORT = 3
 # Weights that gain less than this in mean log-likelihood are 0; steps in which they are learnt.
@@ -134,17 +132,6 @@ def learn(features: np.ndarray, sizes: np.ndarray, unwanted: np.ndarray) -> Mode
     return Model(dict(zip(known[used].tolist(), weights[used].tolist())), float(intercept), base)
 
 
-def perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids(doc_id)``, and some others, without shuffling ``docs``.
-
-    Every id sets one of 64 marks in one of at most ``MARK_ROWS`` rows, which all tasks get.
-    """
-    mark = F.xxhash64("doc_id")
-    row, bit = F.shiftrightunsigned(mark, 6).bitwiseAND(F.lit(MARK_ROWS - 1)), mark.bitwiseAND(F.lit(63)).cast("int")
-    marks = ids.select(row.alias("mark_row"), bit.alias("bit")).groupBy("mark_row").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
-    return docs.withColumn("mark_row", row).join(F.broadcast(marks), "mark_row").where(F.getbit("marks", bit) == 1).select(*docs.columns)
-
-
 def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Model:
     """Learn from all ``docs(doc_id, text)`` that have ``labels(doc_id, quality, toxic)``.
 
@@ -175,7 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
         return pa.table({"feature": pa.array([None, *model.weights], pa.int64()), "weight": weights})
 
     part = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, -(-total // training_rows)))).alias("part")
-    known = perhaps_among(texts, labelled).select(part, "doc_id", features_of("text").alias("features"))
+    known = perhaps_among(texts, labelled, ["doc_id"]).select(part, "doc_id", features_of("text").alias("features"))
     parts = known.groupBy("part").cogroup(labelled.select(part, "doc_id", "unwanted").groupBy("part"))
     learnt = stored(parts.applyInArrow(learn_part, "feature long, weight double").groupBy("feature").agg(F.sum("weight").alias("weight")), "learnt-weights")
     found = learnt.toArrow()
